@@ -11,4 +11,4 @@ def parse_day(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     as 2020-02-30 give NULL, so one bad row never stops a job.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(c, F.lit(pattern))
+    return F.try_to_date(c, pattern)

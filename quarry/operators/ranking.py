@@ -123,7 +123,7 @@ def positions(df: DataFrame, order: Sequence[Column], position_col: str = "posit
     # One row per sorted partition: small and bounded by the partition count.
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    pos = (F.col("_off") + F.bitwiseAND(F.col("_mid"), F.lit(_LOW_BITS)) + 1).alias(position_col)
+    pos = (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).alias(position_col)
     return numbered.select(pos, *df.columns)
 
 
