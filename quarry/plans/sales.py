@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.mapping import map_values
+from quarry.operators.merge import KeyedTable, merge_in_batches
 from quarry.operators.ranking import global_rank, top_k
 from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
-from quarry.session import stable_path
+from quarry.session import fresh_path, stable_path
 from quarry.sources.csv import read_csv
+from quarry.sources.schemas import STORE_SALES
 from quarry.sources.tables import read_table
 
 SALES_KEY = ["store_code", "product_code", "sales_date"]
@@ -359,3 +361,32 @@ FROM t
 DOUBLED_QUANTITIES_SQL = """
 SELECT store_code, product_code, sales_date, loaded_at, sales_qty * 2 AS doubled_qty FROM store_sales
 """
+
+
+def load_days(raw: DataFrame) -> list:
+    """Calendar days of ``loaded_at`` present in the raw sales, in order (one value per day)."""
+    return sorted(r[0] for r in raw.select(F.to_date("loaded_at")).distinct().collect())
+
+
+def rows_loaded_on(raw: DataFrame, day) -> DataFrame:
+    """Rows loaded on ``day``, as a range on ``loaded_at`` that Parquet pushes down to row groups."""
+    start = F.lit(day).cast("timestamp_ntz")
+    end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
+    return raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+
+def sales_daily_upsert(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the daily sales loads into a keyed sales table, one load day per commit.
+
+    Days are merged in order; a day already committed at ``location`` is
+    skipped, so a stopped run resumes with the first unmerged day. Returns the
+    table after the last commit: the current row of every key. Without a
+    ``location`` the job builds a fresh table.
+    """
+    raw = read_table(spark, base_dir, "store_sales")
+    table = KeyedTable(
+        spark, location or fresh_path(spark, "tables/sales_daily"), STORE_SALES, SALES_KEY, SALES_VERSION,
+        batch_col="load_day",
+    )
+    batches = ((day.isoformat(), rows_loaded_on(raw, day)) for day in load_days(raw))
+    return merge_in_batches(table, batches)
