@@ -11,6 +11,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """The table's file as a one-alternative glob, for sources that take only folders or globs."""
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir``.
 
