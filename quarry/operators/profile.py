@@ -54,8 +54,13 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """``describe`` plus row count, NULL count and an approximate distinct count per column."""
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.05) -> DataFrame:
+    """``describe`` plus row count, NULL count and an approximate distinct count per column.
+
+    The distinct counts are HyperLogLog sketches with relative error ``rsd``;
+    the sketch buffer grows with 1/rsd^2, so a tight ``rsd`` over many columns
+    makes the aggregation slow.
+    """
     columns = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
