@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml import classify
 from quarry.ml.metrics import roc_auc
+from quarry.operators.cache import cached
 from quarry.sources import schemas
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import read_table
@@ -124,11 +125,16 @@ def churn_workflow(customers: DataFrame) -> DataFrame:
     """The churn job on loaded records: drop incomplete rows, fit, score the training rows, report AUC.
 
     Returns one row with the number of training rows and the training AUC.
+    The complete rows stay cached while the model is fitted and the same rows
+    are scored; the one-row report is checkpointed before the cache goes.
     """
     complete = classify.complete_rows(customers)
-    scored = score(fit_churn_model(complete), complete)
-    auc = roc_auc(scored, "probability", LABEL)
-    return auc.select((F.col("positives") + F.col("negatives")).alias("training_rows"), "auc")
+    with cached(complete) as rows:
+        scored = score(fit_churn_model(rows), rows)
+        auc = roc_auc(scored, "probability", LABEL)
+        report = auc.select((F.col("positives") + F.col("negatives")).alias("training_rows"), "auc")
+        report = report.checkpoint(eager=True)
+    return report
 
 
 def churn_model_workflow_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
