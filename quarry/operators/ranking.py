@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpointed
 
 DEFAULT_BUCKETS = 64
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -113,10 +113,9 @@ def positions(df: DataFrame, order: Sequence[Column], position_col: str = "posit
     checkpoint folder before partition offsets are computed, so every later
     read sees the same layout.
     """
-    checkpoint_root(df.sparkSession)
     tagged = df.withColumn("_tb", F.monotonically_increasing_id())
     ordered = tagged.orderBy(*order, F.col("_tb")).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(ordered)
     part = F.shiftright(F.col("_mid"), 33)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

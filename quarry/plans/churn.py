@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.ml import classify
 from quarry.ml.metrics import roc_auc
 from quarry.operators.cache import cached
+from quarry.session import checkpointed
 from quarry.sources import schemas
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import read_table
@@ -133,7 +134,7 @@ def churn_workflow(customers: DataFrame) -> DataFrame:
         scored = score(fit_churn_model(rows), rows)
         auc = roc_auc(scored, "probability", LABEL)
         report = auc.select((F.col("positives") + F.col("negatives")).alias("training_rows"), "auc")
-        report = report.checkpoint(eager=True)
+        report = checkpointed(report)
     return report
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cache import cached
 from quarry.operators.ranking import global_rank, positions
 from quarry.operators.sql import run_sql
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
 
@@ -174,7 +175,7 @@ def persons_sql_basics(spark: SparkSession, base_dir: str) -> DataFrame:
         report = parts[0]
         for part in parts[1:]:
             report = report.unionByName(part)
-        report = report.checkpoint(eager=True)
+        report = checkpointed(report)
     return report
 
 

@@ -375,18 +375,22 @@ def rows_loaded_on(raw: DataFrame, day) -> DataFrame:
     return raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
 
 
-def sales_daily_upsert(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+def sales_daily_upsert(
+    spark: SparkSession, base_dir: str, location: str | None = None, days: list | None = None
+) -> DataFrame:
     """Merge the daily sales loads into a keyed sales table, one load day per commit.
 
     Days are merged in order; a day already committed at ``location`` is
-    skipped, so a stopped run resumes with the first unmerged day. Returns the
-    table after the last commit: the current row of every key. Without a
-    ``location`` the job builds a fresh table.
+    skipped, so a stopped run resumes with the first unmerged day. ``days``
+    limits the run to those load days (a daily run passes just today).
+    Returns the table after the last commit: the current row of every key.
+    Without a ``location`` the job builds a fresh table.
     """
     raw = read_table(spark, base_dir, "store_sales")
     table = KeyedTable(
         spark, location or fresh_path(spark, "tables/sales_daily"), STORE_SALES, SALES_KEY, SALES_VERSION,
         batch_col="load_day",
     )
-    batches = ((day.isoformat(), rows_loaded_on(raw, day)) for day in load_days(raw))
+    wanted = sorted(days) if days is not None else load_days(raw)
+    batches = ((day.isoformat(), rows_loaded_on(raw, day)) for day in wanted)
     return merge_in_batches(table, batches)

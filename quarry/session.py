@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -47,3 +47,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def stable_path(spark: SparkSession, label: str) -> str:
     """A fixed folder path under the checkpoint root, reused across runs of a job."""
     return f"{checkpoint_root(spark)}/quarry/{label}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the checkpoint folder and cut its lineage.
+
+    Later reads see exactly these rows even if executors are lost, and no
+    longer depend on caches or inputs that are about to change.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
