@@ -1,0 +1,64 @@
+"""Row-count frames over series too long for one task.
+
+A window partitioned by a key runs each key's rows in one task. When one key
+may hold a large share of all rows, ``trailing_mean`` computes the same
+answer without such a window: rows are numbered within their key by a
+range-partitioned sort (see ``ranking.positions``), each row sends its value
+to the ``n`` rows that follow it, and an aggregation keyed by (key, position)
+gathers every row's frame. Position keys are unique, so no task ever holds
+more than its share, at the price of ``n`` copies of the value column in one
+shuffle.
+
+The per-key row counts are checked first; when every key is small enough for
+one task, the plain window is used.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quarry.operators.ranking import positions
+
+# Rows one task comfortably sorts and scans for a window partition.
+MAX_WINDOW_ROWS = 5_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest ``keys`` group (partial counts on every task; one number to the driver)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def trailing_mean(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    n: int,
+    output: str,
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``output``: mean of ``value`` over the up to ``n`` rows just before each row.
+
+    Rows are ordered by ``order`` within ``keys``; rows tied on ``order`` are
+    taken in an arbitrary order. NULL values are skipped and the mean is NULL
+    when the frame holds no value.
+    """
+    keys = list(keys)
+    if largest_group(df, keys) <= max_window_rows:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
+        return df.withColumn(output, F.avg(value).over(w))
+
+    numbered = positions(df, order, "_pos", keys)
+    sent = numbered.select(*keys, "_pos", F.col(value).alias("_v"), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_step"))
+    sent = sent.withColumn("_to", F.col("_pos") + F.col("_step"))
+    frames = sent.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_to").agg(
+        F.sum("_v").alias("_sum"), F.count("_v").alias("_cnt")
+    )
+    cond = [F.col("_pos") == F.col("_to")] + [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = numbered.join(frames, cond, "left")
+    mean = F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / F.col("_cnt"))
+    return joined.select(*df.columns, mean.alias(output))

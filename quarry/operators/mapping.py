@@ -14,7 +14,7 @@ def map_values(
     column: str,
     fn: Callable,
     output: str | None = None,
-    python_type: T.DataType | None = None,
+    python_type: T.DataType | str | None = None,
 ) -> DataFrame:
     """Apply ``fn`` to every value of ``column``, writing ``output`` (default: in place).
 

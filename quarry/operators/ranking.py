@@ -105,24 +105,46 @@ def global_rank(
     return joined.drop("_rank_key")
 
 
-def positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
-    """Number rows 1..n by ``order``; rows tied on ``order`` get distinct, arbitrary positions.
-
-    The sort is range-partitioned with a per-row tie-breaker, so equal keys
-    spread over many tasks. The sorted rows are checkpointed to the session's
-    checkpoint folder before partition offsets are computed, so every later
-    read sees the same layout.
+def positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    position_col: str = "position",
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Number rows 1..n by ``order`` (restarting within each ``keys`` group).
+
+    Rows tied on ``order`` get distinct, arbitrary positions. The sort is
+    range-partitioned on (keys, order, per-row tie-breaker), so even a group
+    or a tied value holding a third of all rows is spread over many tasks.
+    The sorted rows are checkpointed before offsets are computed, so every
+    later read sees the same layout. Offsets come from a small table with one
+    row per (sorted partition, group).
     """
+    keys = list(keys)
     tagged = df.withColumn("_tb", F.monotonically_increasing_id())
-    ordered = tagged.orderBy(*order, F.col("_tb")).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = checkpointed(ordered)
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per sorted partition: small and bounded by the partition count.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    pos = (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).alias(position_col)
+    ordered = tagged.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order, F.col("_tb"))
+    ordered = checkpointed(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
+    )
+    pieces = ordered.groupBy("_part", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    earlier = (
+        Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        if keys
+        else Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = pieces.select(
+        F.col("_part").alias("_opart"),
+        *[F.col(k).alias(f"_okey{i}") for i, k in enumerate(keys)],
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+    )
+    # One row per (sorted partition, group): adaptive execution broadcasts it while it is small.
+    cond = [F.col("_part") == F.col("_opart")] + [F.col(k).eqNullSafe(F.col(f"_okey{i}")) for i, k in enumerate(keys)]
+    numbered = ordered.join(offsets, cond)
+    pos = (F.col("_off") + F.col("_local") - F.col("_first") + 1).alias(position_col)
     return numbered.select(pos, *df.columns)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day
+from quarry.operators import long_series
 from quarry.operators.profile import describe
 from quarry.operators.ranking import top_k
 from quarry.operators.series import Series
@@ -93,14 +94,19 @@ def cases_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("location", "report_day", "new_cases", "cumulative_cases")
 
 
-def cases_trailing_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean new cases over the up to three reports just before each one in a location."""
+def cases_trailing_mean(
+    spark: SparkSession, base_dir: str, max_window_rows: int = long_series.MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Mean new cases over the up to three reports just before each one in a location.
+
+    Reports are ordered by day, then new cases and new deaths (NULLs first).
+    A location with more than ``max_window_rows`` reports is spread over many
+    tasks instead of running as one window partition.
+    """
     order = [F.col("report_day").asc(), F.col("new_cases").asc_nulls_first(), F.col("new_deaths").asc_nulls_first()]
-    series = Series(["location"], order)
-    rows = dated_cases(spark, base_dir)
-    return rows.select(
-        "location", "report_day", "new_cases", series.trailing_mean("new_cases", 3).alias("trailing_mean_3")
-    )
+    rows = dated_cases(spark, base_dir).select("location", "report_day", "new_cases", "new_deaths")
+    out = long_series.trailing_mean(rows, ["location"], order, "new_cases", 3, "trailing_mean_3", max_window_rows)
+    return out.select("location", "report_day", "new_cases", "trailing_mean_3")
 
 
 def location_summary(cases: DataFrame) -> DataFrame:

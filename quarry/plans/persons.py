@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cache import cached
+from quarry.operators.joins import equi_join
 from quarry.operators.ranking import global_rank, positions
 from quarry.operators.sql import run_sql
 from quarry.session import checkpointed
@@ -78,7 +79,7 @@ def jobs_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("Age").alias("max_age"),
     )
     per_job = jobs.groupBy("Name", "Job").agg(F.count(F.lit(1)).alias("n_jobs"))
-    pairs = per_job.join(per_name, "Name")
+    pairs = equi_join(per_job, per_name, "Name")
     out = pairs.groupBy("Job").agg(
         F.sum(F.col("n_people") * F.col("n_jobs")).alias("pairs"),
         F.sum(F.col("age_sum") * F.col("n_jobs")).alias("_age_total"),

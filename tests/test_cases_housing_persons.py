@@ -91,3 +91,10 @@ def test_sql_basics_report(spark, sf001):
     total = duck("SELECT COUNT(*) AS n FROM persons", sf001).to_pylist()[0]["n"]
     assert rows["names"] == total and rows["repartitioned"] == total and rows["age_rank"] == total
     assert rows["dropna_any"] <= rows["dropna_age"] <= total
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trailing_mean_spread_over_tasks_matches_window(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    spread = cases.cases_trailing_mean(spark, base, max_window_rows=0)
+    assert_same_rows(spread, cases.CASES_TRAILING_MEAN_SQL, base)
