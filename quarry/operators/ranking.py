@@ -60,9 +60,11 @@ def ordered_prefix(
         bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001)))
     v = F.col(value_col)
     null_bucket = -1 if nulls_first else len(bounds) + 1
-    bucketed = values.withColumn(
-        "_bucket", F.when(v.isNull(), F.lit(null_bucket)).otherwise(_bucket_of(v, bounds, descending))
-    )
+    bucket = F.when(v.isNull(), F.lit(null_bucket))
+    if isinstance(values.schema[value_col].dataType, (T.FloatType, T.DoubleType)):
+        # Spark orders NaN above every number: last when ascending, first when descending.
+        bucket = bucket.when(F.isnan(v), F.lit(0 if descending else len(bounds)))
+    bucketed = values.withColumn("_bucket", bucket.otherwise(_bucket_of(v, bounds, descending)))
     order = v.desc() if descending else v.asc()
     inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:

@@ -97,19 +97,28 @@ def churn_auc_of_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     return roc_auc(complete, "MonthlyCharges", LABEL)
 
 
-def churn_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customers, churned customers and churn rate per payment method (NULL is a group)."""
-    labelled = load_customers(spark, base_dir).filter(F.col(LABEL).isNotNull())
-    rates = labelled.groupBy("PaymentMethod").agg(
+def churn_rate_by(customers: DataFrame, column: str, name: str) -> DataFrame:
+    """Labelled customers, churned customers and churn rate per value of ``column`` (NULL is a group)."""
+    labelled = customers.filter(F.col(LABEL).isNotNull())
+    rates = labelled.groupBy(column).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col(LABEL) == 1).alias("churned"),
     )
     return rates.select(
-        F.col("PaymentMethod").alias("payment_method"), "customers", "churned",
-        (F.col("churned") / F.col("customers")).alias("churn_rate"),
+        F.col(column).alias(name), "customers", "churned", (F.col("churned") / F.col("customers")).alias("churn_rate")
     )
 
 
+def churn_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, churned customers and churn rate per payment method (NULL is a group)."""
+    return churn_rate_by(load_customers(spark, base_dir), "PaymentMethod", "payment_method")
+
+
+def churn_rate_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, churned customers and churn rate per contract type."""
+    return churn_rate_by(load_customers(spark, base_dir), "Contract", "contract")
+
+
 def two_feature_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """The basic classification job: assembly and logistic regression on two columns, as one model."""
     rows = load_customers(spark, base_dir).dropna(subset=["tenure", "MonthlyCharges", LABEL])
@@ -189,3 +198,10 @@ FROM churn_customers WHERE ChurnInt IS NOT NULL GROUP BY PaymentMethod
 """
 
 CHURN_COMPLETE_ROWS_SQL = COMPLETE_CHURN_SQL
+
+CHURN_RATE_BY_CONTRACT_SQL = """
+SELECT Contract AS contract, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE ChurnInt = 1) AS churned,
+       COUNT(*) FILTER (WHERE ChurnInt = 1) / COUNT(*) AS churn_rate
+FROM churn_customers WHERE ChurnInt IS NOT NULL GROUP BY Contract
+"""

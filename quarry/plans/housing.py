@@ -51,6 +51,17 @@ def housing_distinct_rooms_estimate(spark: SparkSession, base_dir: str) -> DataF
     return blocks.agg(approx_distinct("totalRooms").alias("distinct_estimate"), F.count(F.lit(1)).alias("row_count"))
 
 
+def housing_value_by_age_band(spark: SparkSession, base_dir: str, width: int = 10) -> DataFrame:
+    """Blocks, mean house value and mean income per band of ``width`` years of median age."""
+    blocks = load_blocks(spark, base_dir)
+    band = (F.floor(F.col("housingMedianAge") / width) * width).cast("int")
+    return blocks.groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.avg("medianHouseValue").alias("mean_house_value"),
+        F.avg("medianIncome").alias("mean_income"),
+    )
+
+
 def housing_block_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The housing exploration job as one report: a profile row per column.
 
@@ -83,3 +94,9 @@ SELECT totalRooms, SUM(housingMedianAge) AS age_sum FROM housing_blocks GROUP BY
 HOUSING_NULL_COUNTS_SQL = "SELECT " + ", ".join(
     f"COUNT(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in HOUSING_COLUMNS
 ) + " FROM housing_blocks"
+
+HOUSING_VALUE_BY_AGE_BAND_SQL = """
+SELECT CAST(FLOOR(housingMedianAge / 10) * 10 AS INTEGER) AS age_band, COUNT(*) AS blocks,
+       AVG(medianHouseValue) AS mean_house_value, AVG(medianIncome) AS mean_income
+FROM housing_blocks GROUP BY 1
+"""

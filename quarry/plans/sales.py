@@ -133,6 +133,18 @@ def sales_one_store_running_total(spark: SparkSession, base_dir: str, store: str
     return cur.select(*SALES_KEY, "sales_qty", SERIES.running_sum("sales_qty").alias("running_qty"))
 
 
+def sales_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a series' unit price differs from its previous recorded price.
+
+    Only days where both prices are known count; the change is the new price
+    minus the previous one.
+    """
+    cur = load_current_sales(spark, base_dir)
+    with_prev = cur.select(*SALES_KEY, SERIES.lag("price", 1).alias("prev_price"), "price")
+    changed = with_prev.filter(F.col("prev_price") != F.col("price"))
+    return changed.withColumn("price_change", F.col("price") - F.col("prev_price"))
+
+
 def sales_series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per series: span, recorded and missing days, units sold, NULL days and top price."""
     cur = load_current_sales(spark, base_dir)
@@ -358,6 +370,13 @@ SELECT store_code, product_code, total_rev,
 FROM t
 """
 
+SALES_PRICE_CHANGES_SQL = f"""
+WITH cur AS ({CURRENT_SALES_SQL}),
+p AS (SELECT store_code, product_code, sales_date, LAG(price, 1) OVER ({_W}) AS prev_price, price FROM cur)
+SELECT store_code, product_code, sales_date, prev_price, price, price - prev_price AS price_change
+FROM p WHERE prev_price <> price
+"""
+
 DOUBLED_QUANTITIES_SQL = """
 SELECT store_code, product_code, sales_date, loaded_at, sales_qty * 2 AS doubled_qty FROM store_sales
 """

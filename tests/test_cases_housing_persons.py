@@ -19,6 +19,7 @@ CASES = [
     (housing.housing_distinct_rooms, housing.HOUSING_DISTINCT_ROOMS_SQL),
     (housing.housing_age_sum_by_rooms, housing.HOUSING_AGE_SUM_BY_ROOMS_SQL),
     (housing.housing_null_counts, housing.HOUSING_NULL_COUNTS_SQL),
+    (housing.housing_value_by_age_band, housing.HOUSING_VALUE_BY_AGE_BAND_SQL),
     (persons.persons_older_than_30, persons.PERSONS_OLDER_THAN_30_SQL),
     (persons.persons_younger_than_30, persons.PERSONS_YOUNGER_THAN_30_SQL),
     (persons.persons_names, persons.PERSONS_NAMES_SQL),

@@ -11,6 +11,7 @@ SQL_CASES = [
     (churn.churn_features, churn.CHURN_FEATURES_SQL),
     (churn.churn_auc_of_charges, churn.CHURN_AUC_OF_CHARGES_SQL),
     (churn.churn_rate_by_payment, churn.CHURN_RATE_BY_PAYMENT_SQL),
+    (churn.churn_rate_by_contract, churn.CHURN_RATE_BY_CONTRACT_SQL),
 ]
 
 

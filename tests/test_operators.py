@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import equi_join, fits
@@ -83,3 +84,14 @@ def test_map_values_column_and_python(spark):
     jvm = [r["d"] for r in map_values(df, "q", lambda c: c * 2, output="d").collect()]
     py = [r["d"] for r in map_values(df, "q", lambda v: v * 2, output="d", python_type="int").collect()]
     assert jvm == py == [2, None, 8]
+
+
+def test_rank_orders_nan_above_numbers(spark):
+    rows = [(1, 1.0), (2, float("nan")), (3, 5.0), (4, None), (5, float("nan"))]
+    df = spark.createDataFrame(rows, "id int, v double")
+    want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy("v")).alias("r")).collect()}
+    got = {r["id"]: r["r"] for r in global_rank(df, "v", "r", buckets=2).collect()}
+    assert got == want
+    want_desc = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r")).collect()}
+    got_desc = {r["id"]: r["r"] for r in global_rank(df, "v", "r", descending=True, buckets=2).collect()}
+    assert got_desc == want_desc

@@ -19,6 +19,7 @@ CASES = [
     (sales.sales_top_products, sales.SALES_TOP_PRODUCTS_SQL),
     (sales.sales_series_rank, sales.SALES_SERIES_RANK_SQL),
     (sales.doubled_quantities, sales.DOUBLED_QUANTITIES_SQL),
+    (sales.sales_price_changes, sales.SALES_PRICE_CHANGES_SQL),
     (sales.sales_window_measures, sales.SALES_WINDOW_MEASURES_SQL),
 ]
 
