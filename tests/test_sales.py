@@ -29,3 +29,25 @@ CASES = [
 def test_sales_matches_reference_sql(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same_rows(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_one_percent_of_rank(spark, data_root, folder):
+    from tests.compare import duck
+
+    base = f"{data_root}/{folder}"
+    cur = duck(sales.CURRENT_SALES_SQL, base).to_pylist()
+    by_store = {}
+    for r in cur:
+        if r["sales_qty"] is not None:
+            by_store.setdefault(r["store_code"], []).append(r["sales_qty"])
+    got = {r["store_code"]: r for r in sales.sales_qty_quantiles(spark, base).collect()}
+    assert set(got) == set(by_store)
+    for store, qs in by_store.items():
+        n = len(qs)
+        g = got[store]
+        assert g["qty_rows"] == n
+        for q, v in ((0.5, g["p50_qty"]), (0.9, g["p90_qty"])):
+            at_most = sum(1 for x in qs if x <= v)
+            at_least = sum(1 for x in qs if x >= v)
+            assert at_most >= (q - 0.01) * n and at_least >= (1 - q - 0.01) * n, (store, q, v)
