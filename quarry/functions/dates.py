@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_day(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
-    """Read ``text`` as a calendar day in ``pattern``; NULL instead of an error.
+def parse_day(text: Column | str, pattern: str = "yyyy-MM-dd", lenient: bool = True) -> Column:
+    """Read ``text`` as a calendar day in ``pattern``.
 
-    Other layouts (``DD/MM/YYYY``), empty text, ``n/a`` and impossible days such
-    as 2020-02-30 give NULL, so one bad row never stops a job.
+    Leniently (the default), other layouts (``DD/MM/YYYY``), empty text,
+    ``n/a`` and impossible days such as 2020-02-30 give NULL, so one bad row
+    never stops a job; strictly, they raise an error under ANSI mode.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(c, pattern)
+    return F.try_to_date(c, pattern) if lenient else F.to_date(c, pattern)

@@ -27,12 +27,13 @@ def read_lines(
 ) -> DataFrame:
     """The feed under ``path`` as an unbounded table of lines.
 
-    ``fmt`` is any streaming source format (``parquet``, ``text``, or
-    ``socket`` with host and port options); file formats take a declared
-    schema and replay from the checkpoint.
+    ``fmt`` is any streaming source format: ``parquet`` (the default, with the
+    feed's declared schema), ``text`` (one ``value`` row per line), or
+    ``socket`` with host and port options, which cannot be replayed. File
+    formats replay from the checkpoint.
     """
     reader = spark.readStream.format(fmt).options(**options)
-    if fmt != "socket":
+    if fmt not in ("text", "socket"):
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -101,3 +101,26 @@ def test_line_ingest_and_tokens_exactly_once(spark, data_root, tmp_path):
 def test_stream_jobs_read_the_table_directly(spark, data_root):
     base = f"{data_root}/sf0.001"
     assert_same_rows(jobs.stream_word_count(spark, base), words.BATCH_WORD_COUNT_SQL, base)
+
+
+def test_text_format_stream(spark, tmp_path):
+    from quarry.streaming import lines as s
+
+    feed = tmp_path / "text"
+    feed.mkdir()
+    # Lines made up for the test.
+    (feed / "a.txt").write_text("to be  or\nnot to be\n\n")
+    counts = s.running_word_counts(s.read_lines(spark, str(feed), fmt="text"))
+    out = str(tmp_path / "out")
+    s.write_complete(counts, out, str(tmp_path / "cp")).awaitTermination()
+    got = {r["word"]: r["word_count"] for r in spark.read.parquet(out).collect()}
+    assert got == {"to": 2, "be": 2, "": 2, "or": 1, "not": 1}
+
+
+def test_strict_day_parsing_raises(spark):
+    from quarry.functions.dates import parse_day
+
+    df = spark.createDataFrame([("2020-02-30",)], "d string")
+    assert df.select(parse_day("d")).first()[0] is None
+    with pytest.raises(Exception):
+        df.select(parse_day("d", lenient=False)).collect()
