@@ -82,16 +82,41 @@ def test_distinct_estimate_within_tolerance(spark, sf001):
     assert row["row_count"] == exact["r"]
 
 
-def test_block_profile_has_one_row_per_column(spark, sf001):
-    rows = housing.housing_block_profile(spark, sf001).collect()
-    assert [r["column_name"] for r in rows] == housing.HOUSING_COLUMNS
-
-
-def test_sql_basics_report(spark, sf001):
-    rows = {r["step"]: r["rows"] for r in persons.persons_sql_basics(spark, sf001).collect()}
-    total = duck("SELECT COUNT(*) AS n FROM persons", sf001).to_pylist()[0]["n"]
-    assert rows["names"] == total and rows["repartitioned"] == total and rows["age_rank"] == total
-    assert rows["dropna_any"] <= rows["dropna_age"] <= total
+def test_block_profile_matches_exact_statistics(spark, data_root):
+    base = f"{data_root}/odd"
+    rows = {r["column_name"]: r for r in housing.housing_block_profile(spark, base).collect()}
+    assert list(rows) == housing.HOUSING_COLUMNS
+    for c in housing.HOUSING_COLUMNS:
+        exact = duck(
+            f"SELECT COUNT(*) AS n, COUNT({c}) AS v, COUNT(*) - COUNT({c}) AS nulls, AVG({c}) AS mean, "
+            f"MIN({c}) AS lo, MAX({c}) AS hi, COUNT(DISTINCT {c}) AS d FROM housing_blocks",
+            base,
+        ).to_pylist()[0]
+        r = rows[c]
+        assert (r["row_count"], r["value_count"], r["null_count"]) == (exact["n"], exact["v"], exact["nulls"])
+        assert r["mean"] == pytest.approx(exact["mean"]) and (r["min_value"], r["max_value"]) == (exact["lo"], exact["hi"])
+        assert abs(r["approx_distinct"] - exact["d"]) <= 0.15 * exact["d"]
+
+
+def test_sql_basics_report(spark, data_root):
+    base = f"{data_root}/odd"
+    rows = {r["step"]: r["rows"] for r in persons.persons_sql_basics(spark, base).collect()}
+
+    def n(sql):
+        return duck(f"SELECT COUNT(*) AS n FROM ({sql})", base).to_pylist()[0]["n"]
+
+    assert rows == {
+        "older_than_30": n(persons.PERSONS_OLDER_THAN_30_SQL),
+        "younger_than_30": n(persons.PERSONS_YOUNGER_THAN_30_SQL),
+        "names": n(persons.PERSONS_NAMES_SQL),
+        "age_groups": n(persons.PERSONS_AGE_COUNTS_SQL),
+        "jobs_join": n(persons.PERSONS_JOBS_JOIN_SQL),
+        "dropna_any": n("SELECT * FROM persons WHERE Name IS NOT NULL AND Age IS NOT NULL"),
+        "dropna_age": n(persons.PERSONS_DROPNA_AGE_SQL),
+        "fillna_defaults": n(persons.PERSONS_FILLNA_DEFAULTS_SQL),
+        "age_rank": n(persons.PERSONS_AGE_RANK_SQL),
+        "repartitioned": n(persons.PERSONS_AS_STORED_SQL),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
