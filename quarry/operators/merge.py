@@ -1,13 +1,13 @@
 """Keyed tables on plain Parquet, merged one batch at a time (merge on read).
 
 Parquet has no MERGE statement, so a keyed table is kept as a folder of
-committed batches: each batch is written into its own partition
+committed batches: each batch is appended into its own partition
 ``<batch_col>=<batch id>`` by one job, whose commit publishes the whole batch
-at once (a dynamic partition overwrite stages the files and swaps the
-partition in at job commit). The set of partitions present is the record of
-which batches are merged: a restarted run lists it and resumes with the first
-missing batch, and writing a batch again replaces its partition with the same
-rows, which changes nothing.
+at once (files appear only when the job commits). The set of partitions
+present is the record of which batches are merged: a restarted run lists it
+and resumes with the first missing batch. Nothing is ever deleted; merging a
+batch again only adds exact repeats of rows already stored, which the
+resolution below collapses, so it changes nothing.
 
 Reading the table resolves it: one row per key, the newest by the version
 columns. That resolution is a plain aggregation that collapses stale versions
@@ -71,12 +71,7 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Commit ``batch`` (the table's columns) as batch ``batch_id`` in one job."""
         rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.batch_col)
-            .parquet(self.location)
-        )
+        rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
 
     def current(self) -> DataFrame:
         """The table as of the last commit: one row per key, newest version."""

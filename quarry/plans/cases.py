@@ -17,7 +17,7 @@ from quarry.operators.profile import describe
 from quarry.operators.ranking import top_k
 from quarry.operators.series import Series
 from quarry.operators.sql import run_sql
-from quarry.session import stable_path
+from quarry.session import fresh_path
 from quarry.sources import schemas
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import read_table
@@ -131,10 +131,10 @@ def covid_location_summary(
 
     Reads the reports with their declared column types, sets rows whose date
     gives no day aside (with their text) in ``quarantine_table``, and writes
-    one summary row per location to ``table``; both replace earlier runs.
-    Returns the summary table.
+    one summary row per location to ``table``; both replace earlier runs by
+    pointing the tables at this run's new folders. Returns the summary table.
     """
-    root = location or stable_path(spark, "tables")
+    root = location or fresh_path(spark, "tables/covid")
     cases = load_cases(spark, base_dir)
     bad = with_report_day(cases).filter(F.col("report_day").isNull()).drop("report_day")
     bad.write.mode("overwrite").option("path", f"{root}/{quarantine_table}").saveAsTable(quarantine_table)

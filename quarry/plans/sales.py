@@ -19,7 +19,7 @@ from quarry.operators.merge import KeyedTable, merge_in_batches
 from quarry.operators.ranking import global_rank, top_k
 from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
-from quarry.session import fresh_path, stable_path
+from quarry.session import fresh_path
 from quarry.sources.csv import read_csv
 from quarry.sources.schemas import STORE_SALES
 from quarry.sources.tables import read_table
@@ -65,10 +65,11 @@ def sales_window_measures(
     """The sales window job: current rows with running, offset, trailing and expanding measures.
 
     Reads ``store_sales`` against its declared schema, reduces it to current
-    rows and writes the measures as table ``table``, replacing any earlier run.
-    Returns the written table.
+    rows and writes the measures as table ``table``, replacing any earlier
+    run: each run writes a new folder and the table is pointed at it, so no
+    earlier files are deleted. Returns the written table.
     """
-    location = location or stable_path(spark, f"tables/{table}")
+    location = location or fresh_path(spark, f"tables/{table}")
     measures = with_window_measures(load_current_sales(spark, base_dir))
     measures.write.mode("overwrite").option("path", location).saveAsTable(table)
     return spark.table(table)
@@ -247,37 +248,52 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, infer=True)
 
 
+NO_LOAD_TIME = "no-load-time"
+
+
 def load_days(raw: DataFrame) -> list:
-    """Calendar days of ``loaded_at`` present in the raw sales, in order (one value per day)."""
-    return sorted(r[0] for r in raw.select(F.to_date("loaded_at")).distinct().collect())
+    """Calendar days of ``loaded_at`` present in the raw sales, in order (one value per day).
+
+    ``None`` comes first when some rows have no load time.
+    """
+    days = [r[0] for r in raw.select(F.to_date("loaded_at")).distinct().collect()]
+    return ([None] if None in days else []) + sorted(d for d in days if d is not None)
 
 
 def rows_loaded_on(raw: DataFrame, day) -> DataFrame:
     """Rows loaded on ``day``, as a range on ``loaded_at`` that Parquet pushes down to row groups."""
+    if day is None:
+        return raw.filter(F.col("loaded_at").isNull())
     start = F.lit(day).cast("timestamp_ntz")
     end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
     return raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
 
 
+def merge_daily_loads(spark: SparkSession, raw: DataFrame, location: str, days: list | None = None) -> DataFrame:
+    """Merge raw sales loads into the keyed sales table at ``location``, one load day per commit.
+
+    Days are merged in order; a day already committed at ``location`` is
+    skipped, so a stopped run resumes with the first unmerged day. ``days``
+    limits the run to those load days, in the order given (a daily run passes
+    just today). Rows without a load time form their own batch, merged first;
+    they lose to any timed version of their key. Returns the table after the
+    last commit: the current row of every key.
+    """
+    table = KeyedTable(spark, location, STORE_SALES, SALES_KEY, SALES_VERSION, batch_col="load_day")
+    wanted = load_days(raw) if days is None else days
+    batches = ((NO_LOAD_TIME if day is None else day.isoformat(), rows_loaded_on(raw, day)) for day in wanted)
+    return merge_in_batches(table, batches)
+
+
 def sales_daily_upsert(
     spark: SparkSession, base_dir: str, location: str | None = None, days: list | None = None
 ) -> DataFrame:
-    """Merge the daily sales loads into a keyed sales table, one load day per commit.
+    """Merge the daily ``store_sales`` loads into a keyed sales table (see ``merge_daily_loads``).
 
-    Days are merged in order; a day already committed at ``location`` is
-    skipped, so a stopped run resumes with the first unmerged day. ``days``
-    limits the run to those load days (a daily run passes just today).
-    Returns the table after the last commit: the current row of every key.
     Without a ``location`` the job builds a fresh table.
     """
     raw = read_table(spark, base_dir, "store_sales")
-    table = KeyedTable(
-        spark, location or fresh_path(spark, "tables/sales_daily"), STORE_SALES, SALES_KEY, SALES_VERSION,
-        batch_col="load_day",
-    )
-    wanted = sorted(days) if days is not None else load_days(raw)
-    batches = ((day.isoformat(), rows_loaded_on(raw, day)) for day in wanted)
-    return merge_in_batches(table, batches)
+    return merge_daily_loads(spark, raw, location or fresh_path(spark, "tables/sales_daily"), days)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs.

@@ -27,9 +27,10 @@ def stream_word_count(
     root = _location(spark, location, "word_count")
     lines = s.read_lines(spark, source or table_glob(base_dir, "text_lines"),
                          max_files_per_trigger=max_files_per_trigger)
-    query = s.write_complete(s.running_word_counts(lines), f"{root}/table", f"{root}/checkpoint")
+    counts = s.running_word_counts(lines)
+    query = s.write_complete(counts, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return s.read_complete(spark, f"{root}/table", counts.schema)
 
 
 def stream_tokens(

@@ -10,8 +10,10 @@ commit log) or replace a table with the complete result after each batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.text import words, words_with_position
 from quarry.sources.schemas import TEXT_LINES
@@ -56,23 +58,44 @@ def running_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return counts.withColumnRenamed("count", "word_count")
 
 
+EPOCH_COL = "epoch"
+
+
 def write_complete(
     result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """After each micro-batch, replace the table at ``table_path`` with the complete result.
+    """After each micro-batch, publish the complete result under ``table_path``.
 
-    File sinks cannot take complete output, so each batch overwrites the
-    table from ``foreachBatch``; a batch replayed after a restart writes the
-    same result again.
+    File sinks cannot take complete output, so ``foreachBatch`` writes each
+    batch's complete result to its own folder ``epoch=<batch id>``; readers
+    take the newest (``read_complete``). A batch replayed after a restart
+    finds its folder already written and leaves it as it is, since its result
+    is the same; nothing is deleted.
     """
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("ignore").parquet(f"{table_path}/{EPOCH_COL}={batch_id}")
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_complete(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest complete result written by ``write_complete``.
+
+    Before the first micro-batch there is none; with ``schema`` that reads as
+    an empty table.
+    """
+    try:
+        published = spark.read.parquet(table_path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    newest = published.agg(F.max(EPOCH_COL)).first()[0]
+    return published.filter(F.col(EPOCH_COL) == newest).drop(EPOCH_COL)
+
+
 def append_to_table(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

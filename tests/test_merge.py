@@ -51,3 +51,29 @@ def test_daily_upsert_resumes_after_a_stop(spark, data_root, tmp_path):
     sales.sales_daily_upsert(spark, base, location=loc, days=first_days)
     final = sales.sales_daily_upsert(spark, base, location=loc)
     assert_same_rows(final, sales.CURRENT_SALES_SQL, base)
+
+
+def test_daily_loads_with_missing_load_time(spark, tmp_path):
+    from quarry.sources.schemas import STORE_SALES
+
+    t = dt.datetime
+    # Loads made up for the test: a row without load time, a correction, an exact repeat, a late load.
+    rows = [
+        ("ST1", "001", dt.date(2024, 1, 1), 5, 50.0, 10, None),
+        ("ST1", "001", dt.date(2024, 1, 1), 4, 40.0, 10, t(2024, 1, 1, 9)),
+        ("ST1", "001", dt.date(2024, 1, 1), 6, 60.0, 10, t(2024, 1, 3, 9)),
+        ("ST1", "002", dt.date(2024, 1, 2), 1, 10.0, 10, t(2024, 1, 2, 9)),
+        ("ST1", "002", dt.date(2024, 1, 2), 1, 10.0, 10, t(2024, 1, 2, 9)),
+        ("ST2", "001", dt.date(2024, 1, 1), None, None, None, None),
+        ("ST2", "001", dt.date(2023, 12, 1), 2, 20.0, 10, t(2024, 1, 2, 8)),
+    ]
+    raw = spark.createDataFrame(rows, STORE_SALES)
+    assert sales.load_days(raw) == [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    out = sales.merge_daily_loads(spark, raw, str(tmp_path / "loads"))
+    got = sorted((r["store_code"], r["product_code"], r["sales_date"], r["sales_qty"]) for r in out.collect())
+    assert got == [
+        ("ST1", "001", dt.date(2024, 1, 1), 6),
+        ("ST1", "002", dt.date(2024, 1, 2), 1),
+        ("ST2", "001", dt.date(2023, 12, 1), 2),
+        ("ST2", "001", dt.date(2024, 1, 1), None),
+    ]

@@ -51,3 +51,15 @@ def test_quantiles_within_one_percent_of_rank(spark, data_root, folder):
             at_most = sum(1 for x in qs if x <= v)
             at_least = sum(1 for x in qs if x >= v)
             assert at_most >= (q - 0.01) * n and at_least >= (1 - q - 0.01) * n, (store, q, v)
+
+
+def test_window_job_rerun_replaces_table_without_deleting(spark, data_root):
+    import os
+
+    base = f"{data_root}/sf0.001"
+    first = sales.sales_window_measures(spark, base, table="window_rerun")
+    first_files = [f[len("file:"):] if f.startswith("file:") else f for f in first.inputFiles()]
+    second = sales.sales_window_measures(spark, base, table="window_rerun")
+    assert second.count() == first.count()
+    assert set(second.inputFiles()).isdisjoint(first_files)
+    assert all(os.path.exists(f) for f in first_files)

@@ -113,7 +113,7 @@ def test_text_format_stream(spark, tmp_path):
     counts = s.running_word_counts(s.read_lines(spark, str(feed), fmt="text"))
     out = str(tmp_path / "out")
     s.write_complete(counts, out, str(tmp_path / "cp")).awaitTermination()
-    got = {r["word"]: r["word_count"] for r in spark.read.parquet(out).collect()}
+    got = {r["word"]: r["word_count"] for r in s.read_complete(spark, out).collect()}
     assert got == {"to": 2, "be": 2, "": 2, "or": 1, "not": 1}
 
 
