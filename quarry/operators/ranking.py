@@ -55,6 +55,9 @@ def ordered_prefix(
     numeric = isinstance(values.schema[value_col].dataType, T.NumericType)
     bounds: list[float] = []
     if numeric and buckets > 1:
+        # The distinct values feed three passes (bounds, in-bucket sums, bucket
+        # totals); materialise them once instead of recomputing their inputs.
+        values = checkpointed(values)
         probs = [i / buckets for i in range(1, buckets)]
         # Only ``buckets - 1`` numbers reach the driver, whatever the table size.
         bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001)))

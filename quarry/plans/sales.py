@@ -19,7 +19,7 @@ from quarry.operators.merge import KeyedTable, merge_in_batches
 from quarry.operators.ranking import global_rank, top_k
 from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
-from quarry.session import fresh_path
+from quarry.session import checkpointed, fresh_path
 from quarry.sources.csv import read_csv
 from quarry.sources.schemas import STORE_SALES
 from quarry.sources.tables import read_table
@@ -213,7 +213,8 @@ def sales_series_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every series ranked by total revenue, highest first; NULL totals share the last rank."""
     cur = load_current_sales(spark, base_dir)
     totals = cur.groupBy("store_code", "product_code").agg(F.sum("sales_rev").alias("total_rev"))
-    ranked = global_rank(totals, "total_rev", "revenue_rank", descending=True, nulls_first=False)
+    # One row per series: materialised so ranking does not resolve raw sales again.
+    ranked = global_rank(checkpointed(totals), "total_rev", "revenue_rank", descending=True, nulls_first=False)
     return ranked.select("store_code", "product_code", "total_rev", "revenue_rank")
 
 
