@@ -57,3 +57,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core before CPU-heavy row work (JSON parsing, say).
+
+    A small input can arrive as a single split (one Parquet row group), which
+    would leave the work to one task. When ``df`` has fewer partitions than
+    the session's default parallelism it is redistributed round-robin over
+    that many; an input with enough splits, as any large one has, is returned
+    unchanged, so there is no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
