@@ -146,6 +146,25 @@ def sales_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changed.withColumn("price_change", F.col("price") - F.col("prev_price"))
 
 
+def sales_late_loads(spark: SparkSession, base_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Delivery quality per store: raw rows, rows loaded late and versions superseded by newer ones.
+
+    A row is late when its load day is more than ``late_after_days`` days
+    after its sales day. Superseded versions are raw rows beyond the first
+    per (store, product, day), re-sent corrections and exact repeats alike.
+    Rows are counted per key first, so the per-store totals merge one row per
+    key instead of every raw row.
+    """
+    raw = read_table(spark, base_dir, "store_sales")
+    late = F.datediff(F.to_date("loaded_at"), F.col("sales_date")) > late_after_days
+    per_key = raw.groupBy(*SALES_KEY).agg(F.count(F.lit(1)).alias("versions"), F.count_if(late).alias("late"))
+    return per_key.groupBy("store_code").agg(
+        F.sum("versions").alias("raw_rows"),
+        F.sum("late").alias("late_rows"),
+        F.sum(F.col("versions") - 1).alias("superseded_rows"),
+    )
+
+
 def sales_series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per series: span, recorded and missing days, units sold, NULL days and top price."""
     cur = load_current_sales(spark, base_dir)
@@ -427,6 +446,15 @@ SELECT store_code, product_code, sales_date, prev_price, price, price - prev_pri
 FROM p WHERE prev_price <> price
 """
 
+SALES_LATE_LOADS_SQL = """
+WITH k AS (SELECT store_code, product_code, sales_date, COUNT(*) AS versions,
+                  COUNT(*) FILTER (WHERE date_diff('day', sales_date, CAST(loaded_at AS DATE)) > 7) AS late
+           FROM store_sales GROUP BY store_code, product_code, sales_date)
+SELECT store_code, CAST(SUM(versions) AS BIGINT) AS raw_rows, CAST(SUM(late) AS BIGINT) AS late_rows,
+       CAST(SUM(versions - 1) AS BIGINT) AS superseded_rows
+FROM k GROUP BY store_code
+"""
+
 DOUBLED_QUANTITIES_SQL = """
 SELECT store_code, product_code, sales_date, loaded_at, sales_qty * 2 AS doubled_qty FROM store_sales
 """

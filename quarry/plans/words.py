@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import words
+from quarry.functions.text import split_words, words
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import approx_distinct
 from quarry.sources.tables import read_table
@@ -44,6 +44,25 @@ def distinct_word_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     return all_words.agg(approx_distinct("word").alias("distinct_estimate"), F.count(F.lit(1)).alias("word_total"))
 
 
+def text_feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery quality per feed: lines as stored, distinct line ids, repeated deliveries, empty lines, words."""
+    lines = read_table(spark, base_dir, "text_lines")
+    per_line = lines.select(
+        "feed", "line_id", (F.col("value") == "").alias("empty"), F.size(split_words("value")).alias("words")
+    )
+    summary = per_line.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("line_id").alias("distinct_line_ids"),
+        F.count_if("empty").alias("empty_lines"),
+        F.sum("words").alias("words"),
+    )
+    return summary.select(
+        "feed", "lines", "distinct_line_ids",
+        (F.col("lines") - F.col("distinct_line_ids")).alias("repeated_deliveries"),
+        "empty_lines", "words",
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs.
 _WORDS_SQL = "SELECT unnest(string_split(value, ' ')) AS word FROM text_lines"
 
@@ -55,3 +74,11 @@ SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS po
        word, word_count
 FROM c ORDER BY position LIMIT 20
 """
+
+TEXT_FEED_SUMMARY_SQL = """
+SELECT feed, COUNT(*) AS lines, COUNT(DISTINCT line_id) AS distinct_line_ids,
+       COUNT(*) - COUNT(DISTINCT line_id) AS repeated_deliveries,
+       COUNT(*) FILTER (WHERE value = '') AS empty_lines,
+       CAST(SUM(len(string_split(value, ' '))) AS BIGINT) AS words
+FROM text_lines GROUP BY feed
+"""

@@ -20,6 +20,7 @@ CASES = [
     (sales.sales_series_rank, sales.SALES_SERIES_RANK_SQL),
     (sales.doubled_quantities, sales.DOUBLED_QUANTITIES_SQL),
     (sales.sales_price_changes, sales.SALES_PRICE_CHANGES_SQL),
+    (sales.sales_late_loads, sales.SALES_LATE_LOADS_SQL),
     (sales.sales_window_measures, sales.SALES_WINDOW_MEASURES_SQL),
 ]
 

@@ -10,7 +10,8 @@ from tests.compare import assert_same_rows, duck
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
-                                     (words.top_words, words.TOP_WORDS_SQL)])
+                                     (words.top_words, words.TOP_WORDS_SQL),
+                                     (words.text_feed_summary, words.TEXT_FEED_SUMMARY_SQL)])
 def test_word_counts_match_reference_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same_rows(job(spark, base), sql, base)
