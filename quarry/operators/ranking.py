@@ -4,10 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` moves the whole table to a
 single partition. The operators here get the same answers in a distributed way:
 
 * ``ordered_prefix`` turns a table of distinct values with weights into
-  "weight of all strictly earlier values". Numeric values are cut into ordered
-  range buckets (approximate quantiles of the distinct values); each bucket is
-  summed in its own task, and only the per-bucket totals (one row per bucket)
-  are ordered together.
+  "weight of all strictly earlier values". Values are range-partitioned into
+  ordered buckets; each bucket is summed in its own task, and only the
+  per-bucket totals (one row per bucket) are ordered together.
 * ``global_rank`` is SQL ``RANK()`` over the whole table: it counts rows per
   distinct value, so a value shared by a third of all rows becomes one row
   before any ordering, then joins the ranks back.
@@ -21,7 +20,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.session import checkpointed
 
@@ -29,17 +27,6 @@ DEFAULT_BUCKETS = 64
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def _bucket_of(value: Column, bounds: Sequence[float], descending: bool) -> Column:
-    """Index of the ordered range bucket holding ``value`` (0 = first in order)."""
-    if not bounds:
-        return F.lit(0)
-    v = value.cast("double")
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    if descending:
-        return F.aggregate(arr, F.lit(0), lambda acc, b: acc + F.when(b > v, 1).otherwise(0))
-    return F.aggregate(arr, F.lit(0), lambda acc, b: acc + F.when(b < v, 1).otherwise(0))
-
-
 def ordered_prefix(
     values: DataFrame,
     value_col: str,
@@ -50,30 +37,24 @@ def ordered_prefix(
 ) -> DataFrame:
     """Add ``<w>_before`` = sum of ``w`` over all rows whose value comes strictly earlier.
 
-    ``values`` must hold each value of ``value_col`` at most once (NULL included).
+    ``values`` must hold each value of ``value_col`` at most once (NULL
+    included). Any orderable type works; NULL and NaN sort as Spark orders
+    them. The values are range-partitioned in that order into ``buckets``
+    ordered buckets and checkpointed, so bucket numbers stay fixed for the
+    in-bucket sums, the bucket totals and the final join.
     """
-    numeric = isinstance(values.schema[value_col].dataType, T.NumericType)
-    bounds: list[float] = []
-    if numeric and buckets > 1:
-        # The distinct values feed three passes (bounds, in-bucket sums, bucket
-        # totals); materialise them once instead of recomputing their inputs.
-        values = checkpointed(values)
-        probs = [i / buckets for i in range(1, buckets)]
-        # Only ``buckets - 1`` numbers reach the driver, whatever the table size.
-        bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001)))
     v = F.col(value_col)
-    null_bucket = -1 if nulls_first else len(bounds) + 1
-    bucket = F.when(v.isNull(), F.lit(null_bucket))
-    if isinstance(values.schema[value_col].dataType, (T.FloatType, T.DoubleType)):
-        # Spark orders NaN above every number: last when ascending, first when descending.
-        bucket = bucket.when(F.isnan(v), F.lit(0 if descending else len(bounds)))
-    bucketed = values.withColumn("_bucket", bucket.otherwise(_bucket_of(v, bounds, descending)))
-    order = v.desc() if descending else v.asc()
+    if descending:
+        order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    else:
+        order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+    ranged = values.repartitionByRange(buckets, order).withColumn("_bucket", F.spark_partition_id())
+    bucketed = checkpointed(ranged)
     inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:
         bucketed = bucketed.withColumn(f"_{w}_in", F.coalesce(F.sum(w).over(inside), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
-    # At most buckets + 2 rows: ordering them on one task is cheap and bounded.
+    # At most ``buckets`` rows: ordering them on one task is cheap and bounded.
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(earlier), F.lit(0)).alias(f"_{w}_off") for w in weight_cols]

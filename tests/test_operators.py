@@ -95,3 +95,20 @@ def test_rank_orders_nan_above_numbers(spark):
     want_desc = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r")).collect()}
     got_desc = {r["id"]: r["r"] for r in global_rank(df, "v", "r", descending=True, buckets=2).collect()}
     assert got_desc == want_desc
+
+
+def test_rank_on_text_and_dates(spark):
+    import datetime as dt
+
+    # Values made up for the test: text with a NULL and ties, dates with a tie.
+    df = spark.createDataFrame(
+        [(1, "b", dt.date(2024, 1, 2)), (2, None, dt.date(2024, 1, 1)), (3, "a", dt.date(2024, 1, 2)),
+         (4, "b", None), (5, "é", dt.date(2023, 5, 5))],
+        "id int, t string, d date",
+    )
+    for col in ("t", "d"):
+        for desc in (False, True):
+            w = Window.orderBy(F.col(col).desc() if desc else F.col(col).asc())
+            want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(w).alias("r")).collect()}
+            got = {r["id"]: r["r"] for r in global_rank(df, col, "r", descending=desc, buckets=3).collect()}
+            assert got == want, (col, desc)
