@@ -51,6 +51,7 @@ class KeyedTable:
         return self.spark.read.schema(self.stored_schema).parquet(self.location)
 
     def exists(self) -> bool:
+        """True when the table folder exists and carries the table's schema."""
         try:
             self._stored().limit(0).collect()
             return True

@@ -33,6 +33,7 @@ class Series:
 
     @property
     def window(self) -> WindowSpec:
+        """The frameless window of this kind of series."""
         return Window.partitionBy(*self.keys).orderBy(*[_col(c) for c in self.order])
 
     def running_sum(self, c: ColumnOrName) -> Column:

@@ -26,10 +26,12 @@ NUMERIC_COLUMNS = ["new_cases", "new_deaths", "population"]
 
 
 def load_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case reports as stored, read against their declared layout."""
     return read_table(spark, base_dir, "case_reports")
 
 
 def with_report_day(cases: DataFrame) -> DataFrame:
+    """Adds ``report_day``: the date text as a day, NULL when it names none."""
     return cases.withColumn("report_day", parse_day("date"))
 
 
@@ -39,6 +41,7 @@ def cases_parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dated_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case reports whose date text names a day, with that ``report_day``."""
     return with_report_day(load_cases(spark, base_dir)).filter(F.col("report_day").isNotNull())
 
 

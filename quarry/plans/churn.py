@@ -28,6 +28,7 @@ TERMS = ["intercept", "tenure", "MonthlyCharges", "TotalCharges", "PaymentMethod
 
 
 def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records as stored, read against their declared ten-column layout."""
     return read_table(spark, base_dir, "churn_customers")
 
 
@@ -37,6 +38,7 @@ def churn_pipeline() -> Pipeline:
 
 
 def fit_churn_model(complete: DataFrame) -> PipelineModel:
+    """The churn pipeline fitted on complete records."""
     return churn_pipeline().fit(complete)
 
 

@@ -11,6 +11,7 @@ from quarry.sources.tables import read_table
 
 
 def load_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census blocks as stored."""
     return read_table(spark, base_dir, "housing_blocks")
 
 

@@ -18,10 +18,12 @@ from quarry.sources.tables import read_table
 
 
 def load_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person list as stored."""
     return read_table(spark, base_dir, "persons")
 
 
 def load_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs by name as stored."""
     return read_table(spark, base_dir, "person_jobs")
 
 

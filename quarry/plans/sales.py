@@ -37,6 +37,7 @@ def current_sales(raw: DataFrame) -> DataFrame:
 
 
 def load_current_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows of ``store_sales`` under ``base_dir``."""
     return current_sales(read_table(spark, base_dir, "store_sales"))
 
 

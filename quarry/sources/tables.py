@@ -8,6 +8,7 @@ from quarry.sources import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name``'s Parquet file under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
