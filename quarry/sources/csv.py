@@ -18,10 +18,13 @@ def read_csv(
     schema: T.StructType | None = None,
     infer: bool = False,
     header: bool = True,
+    escape: str = '"',
 ) -> DataFrame:
     """Read every CSV file under ``path``.
 
     Leading and trailing spaces are kept, and an empty field reads as NULL.
+    Quoted fields may hold commas; a quote inside one is written twice
+    (RFC 4180) unless ``escape`` names another escape character.
     """
     if schema is None and not infer:
         raise ValueError("give a schema or ask for inference")
@@ -30,6 +33,8 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", escape)
     )
     if schema is not None:
         # Bind by position: the header only names the columns of the file.

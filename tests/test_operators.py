@@ -112,3 +112,17 @@ def test_rank_on_text_and_dates(spark):
             want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(w).alias("r")).collect()}
             got = {r["id"]: r["r"] for r in global_rank(df, col, "r", descending=desc, buckets=3).collect()}
             assert got == want, (col, desc)
+
+
+def test_csv_quotes_commas_and_positions(spark, tmp_path):
+    from quarry.sources.csv import read_csv
+
+    # A delivery made up for the test: quoted comma, doubled quote, blank and bad numbers, renamed header.
+    (tmp_path / "d.csv").write_text(
+        'name,count,note\n"Smith, J",3,"said ""hi"""\nplain,,x\n  spaced ,oops,\n'
+    )
+    declared = "who string, n int, note string"
+    rows = read_csv(spark, str(tmp_path), schema=spark.createDataFrame([], declared).schema).collect()
+    assert [tuple(r) for r in rows] == [("Smith, J", 3, 'said "hi"'), ("plain", None, "x"), ("  spaced ", None, None)]
+    inferred = read_csv(spark, str(tmp_path), infer=True)
+    assert inferred.columns == ["name", "count", "note"]
