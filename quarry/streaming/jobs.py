@@ -9,7 +9,9 @@ arrived since; without one it starts a fresh query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from quarry.operators.merge import KeyedTable
 from quarry.session import fresh_path
 from quarry.sources.tables import table_glob
 from quarry.streaming import lines as s
@@ -19,15 +21,34 @@ def _location(spark: SparkSession, location: str | None, label: str) -> str:
     return (location or fresh_path(spark, f"streams/{label}")).rstrip("/")
 
 
+WORD_COUNTS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("word_count", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
 def stream_word_count(
     spark: SparkSession, base_dir: str, location: str | None = None, source: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, output: str = "complete",
 ) -> DataFrame:
-    """The streaming job: an all-time count per word, emitted in full after each micro-batch."""
+    """The streaming job: an all-time count per word, kept in checkpointed state.
+
+    With ``output="complete"`` the full counts are published after each
+    micro-batch; with ``output="update"`` only the words whose count changed
+    are merged into a keyed table, which scales with the changes instead of
+    the vocabulary. Both read back as the complete counts.
+    """
     root = _location(spark, location, "word_count")
     lines = s.read_lines(spark, source or table_glob(base_dir, "text_lines"),
                          max_files_per_trigger=max_files_per_trigger)
     counts = s.running_word_counts(lines)
+    if output == "update":
+        table = KeyedTable(spark, f"{root}/table", WORD_COUNTS, ["word"], ["epoch"])
+        s.merge_updates(counts, table, f"{root}/checkpoint").awaitTermination()
+        return table.current().select("word", "word_count")
+    if output != "complete":
+        raise ValueError("output must be 'complete' or 'update'")
     query = s.write_complete(counts, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return s.read_complete(spark, f"{root}/table", counts.schema)

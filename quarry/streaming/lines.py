@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.text import words, words_with_position
+from quarry.operators.merge import KeyedTable
 from quarry.sources.schemas import TEXT_LINES
 
 
@@ -96,6 +97,29 @@ def read_complete(spark: SparkSession, table_path: str, schema: T.StructType | N
     return published.filter(F.col(EPOCH_COL) == newest).drop(EPOCH_COL)
 
 
+def merge_updates(
+    result: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """After each micro-batch, merge only the rows that changed into a keyed table.
+
+    In update mode a stateful aggregation emits just the keys whose value
+    changed in the batch; each batch is committed to ``table`` as its own
+    batch with the batch id as version, so the table resolves to the newest
+    value per key. Output per batch grows with the changes, not with the
+    whole result, which suits large key spaces such as a vocabulary. A batch
+    replayed after a restart only adds exact repeats, which resolve away.
+    """
+    version = table.newest_by[0]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.withColumn(version, F.lit(batch_id).cast("long")), f"{batch_id:020d}")
+
+    table.create_if_absent()
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def append_to_table(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

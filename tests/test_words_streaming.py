@@ -125,3 +125,20 @@ def test_strict_day_parsing_raises(spark):
     assert df.select(parse_day("d")).first()[0] is None
     with pytest.raises(Exception):
         df.select(parse_day("d", lenient=False)).collect()
+
+
+def test_update_output_word_count_survives_restart(spark, data_root, tmp_path):
+    import os
+
+    base = f"{data_root}/odd"
+    staged = _split_feed(spark, base, str(tmp_path / "staged"), 3)
+    feed = tmp_path / "feed"
+    os.makedirs(feed)
+    _move_in(staged[0], str(feed))
+    loc = str(tmp_path / "wc")
+    jobs.stream_word_count(spark, base, location=loc, source=str(feed), max_files_per_trigger=1, output="update")
+    for p in staged[1:]:
+        _move_in(p, str(feed))
+    final = jobs.stream_word_count(spark, base, location=loc, source=str(feed), max_files_per_trigger=1,
+                                   output="update")
+    assert_same_rows(final, words.BATCH_WORD_COUNT_SQL, base)
