@@ -112,6 +112,21 @@ def cases_trailing_mean(
     return out.select("location", "report_day", "new_cases", "trailing_mean_3")
 
 
+def cases_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports and cases per location and ISO week (starting Monday), with a running total over weeks.
+
+    Reports are summed per week first (partially, before the shuffle), so the
+    running window walks one row per week and location.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("report_day")))
+    weekly = dated_cases(spark, base_dir).groupBy("location", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum("new_cases").alias("week_cases"),
+    )
+    running = Series(["location"], ["week_start"]).running_sum("week_cases")
+    return weekly.select("location", "week_start", "reports", "week_cases", running.alias("cumulative_cases"))
+
+
 def location_summary(cases: DataFrame) -> DataFrame:
     """One row per location: reports, total cases, latest day and reports with no day."""
     dated = with_report_day(cases)
@@ -218,3 +233,12 @@ CASE_REPORTS_AS_STORED_SQL = """
 SELECT iso_code, continent, location, NULLIF(date, '') AS date, new_cases, new_deaths, population
 FROM case_reports
 """
+
+CASES_WEEKLY_ROLLUP_SQL = f"""
+WITH w AS (SELECT location, CAST(date_trunc('week', report_day) AS DATE) AS week_start, COUNT(*) AS reports,
+                  SUM(new_cases) AS week_cases
+           FROM {_DATED} GROUP BY 1, 2)
+SELECT location, week_start, reports, week_cases,
+       SUM(week_cases) OVER (PARTITION BY location ORDER BY week_start) AS cumulative_cases
+FROM w
+"""

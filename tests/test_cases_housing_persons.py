@@ -14,6 +14,7 @@ CASES = [
     (cases.cases_running_total, cases.CASES_RUNNING_TOTAL_SQL),
     (cases.cases_trailing_mean, cases.CASES_TRAILING_MEAN_SQL),
     (cases.covid_location_summary, cases.COVID_LOCATION_SUMMARY_SQL),
+    (cases.cases_weekly_rollup, cases.CASES_WEEKLY_ROLLUP_SQL),
     (housing.housing_row_count, housing.HOUSING_ROW_COUNT_SQL),
     (housing.housing_describe, housing.HOUSING_DESCRIBE_SQL),
     (housing.housing_distinct_rooms, housing.HOUSING_DISTINCT_ROOMS_SQL),
