@@ -3,8 +3,9 @@
 A feed is read from a folder (or file) of Parquet files with the streaming
 file source, which is replayable: the checkpoint records which files each
 micro-batch took, so a restarted query neither drops nor repeats a batch.
-Sinks either append (the Parquet file sink, exactly once through its own
-commit log) or replace a table with the complete result after each batch.
+Three sinks: append (the Parquet file sink, exactly once through its own
+commit log), complete results published after each micro-batch, and changed
+rows only, merged into a keyed table. None of them deletes earlier output.
 """
 
 from __future__ import annotations
