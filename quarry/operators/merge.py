@@ -18,6 +18,7 @@ daily commit writes only that day's rows instead of rewriting old data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,19 @@ class KeyedTable:
             empty.write.mode("ignore").partitionBy(self.batch_col).parquet(self.location)
 
     def merged_batches(self) -> set[str]:
-        """Ids of the committed batches (one value per batch, read from the partition column)."""
-        rows = self._stored().select(self.batch_col).distinct().collect()
-        return {r[0] for r in rows}
+        """Ids of the committed batches, read from the partition folders of the table's files.
+
+        Only the file listing is needed (no job runs). File names come back
+        as URIs of folders whose partition values Spark escaped, so each value
+        is unescaped twice: once as a URI, once as a partition value.
+        """
+        prefix = f"{self.batch_col}="
+        ids = set()
+        for path in self._stored().inputFiles():
+            folder = path.rsplit("/", 2)[-2]
+            if folder.startswith(prefix):
+                ids.add(unquote(unquote(folder[len(prefix):])))
+        return ids
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Commit ``batch`` (the table's columns) as batch ``batch_id`` in one job."""

@@ -77,3 +77,11 @@ def test_daily_loads_with_missing_load_time(spark, tmp_path):
         ("ST2", "001", dt.date(2023, 12, 1), 2),
         ("ST2", "001", dt.date(2024, 1, 1), None),
     ]
+
+
+def test_batch_ids_with_characters_escaped_in_paths(spark, tmp_path):
+    table = _table(spark, str(tmp_path / "escaped"))
+    ids = ["2024-01-01 10:00", "a/b=c", "plain"]
+    batches = [(b, spark.createDataFrame([(b, 1, i)], SCHEMA)) for i, b in enumerate(ids)]
+    merge_in_batches(table, batches)
+    assert table.merged_batches() == set(ids)
