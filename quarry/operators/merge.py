@@ -85,6 +85,19 @@ class KeyedTable:
         rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
         rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
 
+    def compact_to(self, location: str, batch_id: str = "compacted") -> KeyedTable:
+        """Write the resolved table as a single batch at a new ``location`` and return that table.
+
+        Reads of the new table resolve one row per key instead of every
+        committed batch. The old folder is left as it is; callers switch to
+        the returned table for later merges; merges stay correct in any order
+        because rows resolve by version, not by batch id.
+        """
+        target = KeyedTable(self.spark, location, self.schema, self.key, self.newest_by, self.batch_col)
+        target.create_if_absent()
+        target.merge(self.current(), batch_id)
+        return target
+
     def current(self) -> DataFrame:
         """The table as of the last commit: one row per key, newest version."""
         return latest_per_key(self._stored().drop(self.batch_col), self.key, self.newest_by)

@@ -85,3 +85,18 @@ def test_batch_ids_with_characters_escaped_in_paths(spark, tmp_path):
     batches = [(b, spark.createDataFrame([(b, 1, i)], SCHEMA)) for i, b in enumerate(ids)]
     merge_in_batches(table, batches)
     assert table.merged_batches() == set(ids)
+
+
+def test_compaction_copies_resolved_rows_and_keeps_the_old_folder(spark, tmp_path):
+    import os
+
+    old = _table(spark, str(tmp_path / "old"))
+    rows = [("1", [("a", 1, 1), ("b", 1, 1)]), ("2", [("a", 2, 2)]), ("3", [("b", 0, 0), ("c", 5, 5)])]
+    merge_in_batches(old, [(b, spark.createDataFrame(r, SCHEMA)) for b, r in rows])
+    new = old.compact_to(str(tmp_path / "new"))
+    want = sorted(tuple(r) for r in old.current().collect())
+    assert sorted(tuple(r) for r in new.current().collect()) == want
+    assert new.merged_batches() == {"compacted"}
+    assert old.merged_batches() == {"1", "2", "3"} and os.path.isdir(tmp_path / "old")
+    merge_in_batches(new, [("4", spark.createDataFrame([("a", 9, 9)], SCHEMA))])
+    assert {r["k"]: r["v"] for r in new.current().collect()}["a"] == 9
