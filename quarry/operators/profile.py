@@ -12,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STAT_COLUMNS = ["value_count", "mean", "stddev", "min_value", "max_value"]
-
-
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per numeric column.
 
