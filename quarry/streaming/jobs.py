@@ -78,3 +78,11 @@ def stream_line_ingest(
     query = s.append_to_table(lines, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
+
+
+def stream_word_count_updates(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """The streaming word count with update output: only changed counts are written per micro-batch.
+
+    Reads back as the complete counts, the same answer as ``stream_word_count``.
+    """
+    return stream_word_count(spark, base_dir, location=location, output="update")

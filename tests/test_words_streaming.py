@@ -102,6 +102,7 @@ def test_line_ingest_and_tokens_exactly_once(spark, data_root, tmp_path):
 def test_stream_jobs_read_the_table_directly(spark, data_root):
     base = f"{data_root}/sf0.001"
     assert_same_rows(jobs.stream_word_count(spark, base), words.BATCH_WORD_COUNT_SQL, base)
+    assert_same_rows(jobs.stream_word_count_updates(spark, base), words.BATCH_WORD_COUNT_SQL, base)
 
 
 def test_text_format_stream(spark, tmp_path):
