@@ -58,3 +58,18 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_no_python_in_the_plan(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+def test_documents_are_parsed_twice_per_row(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.functions import documents as d
+
+    docs = profiles.load_docs(spark, sf001)
+    parsed = d.parse_documents(docs, "json_str", "doc")
+    checked = parsed.select("doc_id", "doc", d.invalid_reason("json_str", F.col("doc")).alias("reason"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        checked.explain("extended")
+    optimized = buf.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parseJson") == 2
