@@ -11,7 +11,10 @@ from quarry.operators.long_series import trailing_mean
 from quarry.operators.ranking import global_rank, positions
 from quarry.operators.versions import latest_per_key
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=12, deadline=None, derandomize=True, database=None,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
 
 small_int = st.one_of(st.none(), st.integers(min_value=-3, max_value=3))
 keys = st.sampled_from(["a", "b", "c"])
