@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Convergence settings close enough to the exact maximum-likelihood point for
-# coefficients and probabilities to agree with it to well under 0.1%.
-MAX_ITER = 1000
-TOL = 1e-12
+# coefficients and probabilities to agree with it to well under 0.1%. Each
+# iteration is one distributed pass over the training rows, so the cap bounds
+# the cost on large tables (standardised features converge in tens of passes).
+MAX_ITER = 300
+TOL = 1e-10
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
