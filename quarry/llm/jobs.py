@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import toxic_neighbours
 from quarry.llm.codeword_language import PER_LANGUAGE, fit_languages, identify_language
+from quarry.llm.line_rules import clean_lines
+from quarry.llm.merkle import edited_fingerprints
 from quarry.llm.neighbour_quality import PER_LABEL, fit_neighbours, score_quality
 from quarry.llm.order_minhash import near_duplicate_classes
 from quarry.llm.samples import fold, labelled_sample
+from quarry.llm.toxic_neighbours import fit_toxicity, score_toxicity
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
@@ -50,3 +54,25 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of equal and nearly equal documents that each document belongs to."""
     return near_duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").filter(fold("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    model = fit_toxicity(docs, labelled_sample(docs, labels, toxic_neighbours.PER_LABEL))
+    return score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-first cleaning of every document: its counts and whether it is kept."""
+    return clean_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited version, with their likeness."""
+    return edited_fingerprints(_table(spark, folder, "documents"))
