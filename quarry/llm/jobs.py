@@ -6,20 +6,26 @@ where it learns, ``labels.parquet``. It covers every document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import toxic_neighbours
 from quarry.llm.codeword_language import PER_LANGUAGE, fit_languages, identify_language
+from quarry.llm.differencing import balanced_shards
 from quarry.llm.line_rules import clean_lines
 from quarry.llm.merkle import edited_fingerprints
+from quarry.llm.mixture import mix_sources
 from quarry.llm.neighbour_quality import PER_LABEL, fit_neighbours, score_quality
 from quarry.llm.order_minhash import near_duplicate_classes
+from quarry.llm.packing import pack
 from quarry.llm.samples import fold, labelled_sample
 from quarry.llm.toxic_neighbours import fit_toxicity, score_toxicity
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
+SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +82,24 @@ def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited version, with their likeness."""
     return edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, with equal texts in one shard."""
+    return balanced_shards(_table(spark, folder, "documents"), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of its source takes."""
+    return mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as tokens in sequences of 4096; the vocabulary file defaults to one in ``TOKENIZER_DIR``."""
+    return pack(_table(spark, folder, "documents"), tokenizer or default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
