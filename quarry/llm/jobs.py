@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import toxic_neighbours
+from quarry.llm.chunk_dedup import repeated_passages
 from quarry.llm.codeword_language import PER_LANGUAGE, fit_languages, identify_language
 from quarry.llm.differencing import balanced_shards
 from quarry.llm.line_rules import clean_lines
@@ -103,3 +104,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages, of 20 words at least, that an earlier document holds too."""
+    return repeated_passages(_table(spark, folder, "documents"))
