@@ -12,10 +12,10 @@ thousand; at 0.85 it is one in a million. Texts that only share a passage, at
 0.5 say, agree on one sketch in a thousand.
 
 Equal texts are reduced to one before anything is compared. Texts that agree
-on a sketch are first aligned with one of them only. Where that leaves more
-than one component among them, every pair across components is aligned, so no
-link between two texts that share a sketch is lost, yet a large group of
-copies never forms all its pairs.
+on a sketch are first aligned with one of them only, their hub. Pairs that could
+still be alike are then found by what they share and the hub lacks, see
+``_pairs_beside_hubs``. So no link between two texts that share a sketch is
+lost, yet a large group of copies never forms all its pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -127,6 +127,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _align(threshold: float) -> Callable:
+    """Compare texts a and b by their shingles; ``extra`` are those of b that a lacks."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -135,11 +137,54 @@ def _align(threshold: float) -> Callable:
                 values = lists.values.to_numpy().view(np.uint64)
                 sides.append([values[i:j] for i, j in pairwise(lists.offsets.to_numpy())])
             alike = [similarity(x, y, threshold) >= threshold for x, y in zip(*sides, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            extra = [np.setdiff1d(y, x, assume_unique=True) for x, y in zip(*sides, strict=True)]
+            sizes = pa.array([len(y) for y in sides[1]], pa.int32())
+            columns = [*batch.select(["a", "b"]).columns, sizes, pa.array(alike, pa.bool_()), _lists(extra)]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size", "alike", "extra"])
 
     return run
 
 
+def _pairs_beside_hubs(aligned: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts that may be alike although at least one of them is not like their common hub.
+
+    ``aligned`` has a hub a and a text b with its size, whether they are alike,
+    and the shingles that b has and a lacks. Say x has size X and shares C
+    shingles with the hub. A text y alike to x at threshold t has at least t * X
+    shingles and shares at least t * X of them with x, so at least t * X - C of
+    those that the hub lacks. Two texts that share so many of their extra
+    shingles also share one among the rarest of each, with as many left out as
+    must be shared, less one. If x and y share no extra shingle at all, they
+    share at most C, and y has at most (1 + 1 / t) * C - X shingles. Both
+    conditions together miss no pair, and edited copies of one text, which
+    differ from it in different places, meet neither.
+    """
+    common = F.col("size") - F.size("extra")
+    met = aligned.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
+        F.col("a").alias("hub"), F.col("b").alias("node"), "size", "alike", "extra", common.alias("common"), F.coalesce("component", "b").alias("component")
+    )
+    met = staged(met, "met")
+    needed = F.greatest(F.lit(1), F.ceil(threshold * F.col("size") - F.col("common") - 1e-6))
+    extra = met.select("hub", "node", "size", "alike", "component", (F.size("extra") - needed + 1).alias("first"), F.explode("extra").alias("shingle"))
+    often = extra.groupBy("shingle").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("hub", "node").orderBy("times", "shingle")
+    rare = extra.join(often, "shingle").withColumn("rank", F.row_number().over(rarest)).filter("rank <= first and times > 1")
+    rare = staged(rare.select("hub", "node", "size", "alike", "component", "shingle"), "rare")
+
+    def others(table: DataFrame) -> DataFrame:
+        return table.select("hub", *[F.col(c).alias(f"{c}_b") for c in table.columns if c in ("node", "size", "alike", "component", "shingle")])
+
+    apart = F.col("component") != F.col("component_b")
+    near_size = F.least("size", "size_b") >= threshold * F.greatest("size", "size_b")
+    once = F.col("alike_b") | (F.col("node") < F.col("node_b"))
+    sharing = rare.filter("not alike").join(others(rare).withColumnRenamed("shingle_b", "shingle"), ["hub", "shingle"]).filter(apart & near_size & once)
+    least = F.ceil(threshold * F.col("size") - 1e-6).cast("int")
+    most = F.floor((1 + 1 / threshold) * F.col("common") - F.col("size") + 1e-6).cast("int")
+    sized = met.filter(~F.col("alike") & (least <= most)).select("hub", "node", "component", F.explode(F.sequence(least, most)).alias("size_b"))
+    inside = sized.join(others(met), ["hub", "size_b"]).filter(apart)
+    return sharing.select("node", "node_b").unionByName(inside.select("node", "node_b")).distinct().toDF("a", "b")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """Group documents whose texts are equal or alike: one row per document.
 
@@ -159,7 +204,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.min("_id").alias("_id"), F.min("size").alias("size"), F.first("sketches").alias("sketches")
     )
     texts = staged(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-    agreed = texts.select("node", "size", F.explode("sketches").alias("sketch"))
+    agreed = texts.select("node", F.explode("sketches").alias("sketch"))
     # Edited copies agree most with the text they were made from, and less with each other. So the
     # text that agrees most often, over all sketches, is the one that the rest of a sketch is aligned with.
     shared = agreed.groupBy("sketch").agg(F.count("*").alias("texts")).filter("texts > 1")
@@ -177,39 +222,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     with_text = with_text.select("node", "_text").dropDuplicates(["node"])
     shingled = staged(with_text.mapInArrow(_shingle_rows, "node long, size int, shingles array<long>"), "shingles")
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def align(pairs: DataFrame) -> DataFrame:
         left = shingled.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
         right = shingled.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        return staged(pairs.join(left, "a").join(right, "b").mapInArrow(_align(threshold), "a long, b long"), "links")
-
-    hub_sizes = texts.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"))
-    def near_size(x: Column, y: Column) -> Column:
-        return F.least(x, y) >= threshold * F.greatest(x, y)
-
-    first_pairs = (
-        agreed.filter("node <> hub")
-        .select(F.col("hub").alias("a"), F.col("node").alias("b"), "size")
-        .distinct()
-        .join(hub_sizes.withColumnRenamed("hub", "a"), "a")
-        .filter(near_size(F.col("size"), F.col("hub_size")))
-        .select("a", "b")
-    )
-    found = links(first_pairs)
-    groups = components(found)
+        both = pairs.join(left, "a").join(right, "b")
+        return staged(both.mapInArrow(_align(threshold), "a long, b long, size int, alike boolean, extra array<long>"), "aligned")
 
-    placed = agreed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    parts = placed.join(split.select("sketch"), "sketch").filter("node <> hub").select("sketch", "node", "size", "component")
-    other = parts.withColumnsRenamed({"node": "b", "size": "size_b", "component": "component_b"})
-    across = (
-        parts.withColumnRenamed("node", "a")
-        .join(other, "sketch")
-        .filter((F.col("component") < F.col("component_b")) & near_size(F.col("size"), F.col("size_b")))
-        .select("a", "b")
-        .distinct()
-    )
-    across = staged(across, "pairs")
-    more = links(across)
+    aligned = align(agreed.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    found = aligned.filter("alike").select("a", "b")
+    groups = components(found)
+    more = align(_pairs_beside_hubs(aligned, groups, threshold)).filter("alike").select("a", "b")
     if not more.isEmpty():
         groups = components(found.unionByName(more))
 
