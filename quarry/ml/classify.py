@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Convergence settings close enough to the exact maximum-likelihood point for
-# coefficients and probabilities to agree with it to well under 0.1%. Each
-# iteration is one distributed pass over the training rows, so the cap bounds
-# the cost on large tables (standardised features converge in tens of passes).
-MAX_ITER = 300
+# coefficients and probabilities to agree with it to well under 0.1%. Standardised
+# features converge in tens of passes; ``fit`` fails if this many do not suffice.
+MAX_ITER = 1000
 TOL = 1e-10
 
 
@@ -40,10 +39,10 @@ def assemble(feature_cols: Sequence[str], output_col: str = "features") -> Vecto
     return VectorAssembler(inputCols=list(feature_cols), outputCol=output_col, handleInvalid="error")
 
 
-def logistic(label_col: str, features_col: str = "features") -> LogisticRegression:
+def logistic(label_col: str, features_col: str = "features", max_iter: int = MAX_ITER) -> LogisticRegression:
     """Unpenalised logistic regression with an intercept."""
     return LogisticRegression(featuresCol=features_col, labelCol=label_col, regParam=0.0, elasticNetParam=0.0,
-                              fitIntercept=True, maxIter=MAX_ITER, tol=TOL)
+                              fitIntercept=True, maxIter=max_iter, tol=TOL)
 
 
 def classifier_pipeline(
@@ -58,6 +57,15 @@ def classifier_pipeline(
     return Pipeline(stages=[*indexers, assemble(features), logistic(label_col)])
 
 
+def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit ``pipeline``; raise an error if its classifier stopped before it converged."""
+    model = pipeline.fit(rows)
+    classifier = model.stages[-1]
+    if classifier.summary.totalIterations >= classifier.getMaxIter():
+        raise RuntimeError(f"the fit did not converge in {classifier.getMaxIter()} iterations")
+    return model
+
+
 def positive_probability(probability_col: str = "probability") -> Column:
     """Probability of class 1 from MLlib's probability vector."""
     return vector_to_array(F.col(probability_col))[1]

@@ -1,12 +1,8 @@
-"""Equi-joins with an optional, size-checked strategy.
+"""Equi-joins, with the strategy left to Spark.
 
-By default the join strategy is left to Spark: the planner broadcasts a side
-whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
-adaptive execution re-plans with measured sizes, switching to a broadcast
-when a shuffled side turns out small and splitting skewed partitions of a
-sort-merge join. A caller may still ask for a strategy per join; a broadcast
-is honoured only after the right side is proven to hold at most
-``broadcast_max_rows`` rows, and otherwise falls back to the planner.
+The planner broadcasts a side whose estimated bytes are under
+``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-plans with
+measured sizes and splits skewed partitions of a sort-merge join.
 """
 
 from __future__ import annotations
@@ -15,27 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-STRATEGIES = ("broadcast", "shuffle_hash", "merge")
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def equi_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    strategy: str | None = None,
-    broadcast_max_rows: int = 1_000_000,
-) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``on`` columns. NULL keys never match; repeated keys multiply."""
-    if strategy is not None and strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}")
-    if strategy == "broadcast" and not fits(right, broadcast_max_rows):
-        strategy = None
-    if strategy is not None:
-        right = right.hint(strategy)
     return left.join(right, on, how)

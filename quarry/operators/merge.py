@@ -1,13 +1,12 @@
 """Keyed tables on plain Parquet, merged one batch at a time (merge on read).
 
 Parquet has no MERGE statement, so a keyed table is kept as a folder of
-committed batches: each batch is appended into its own partition
-``<batch_col>=<batch id>`` by one job, whose commit publishes the whole batch
-at once (files appear only when the job commits). The set of partitions
-present is the record of which batches are merged: a restarted run lists it
-and resumes with the first missing batch. Nothing is ever deleted; merging a
-batch again only adds exact repeats of rows already stored, which the
-resolution below collapses, so it changes nothing.
+batches: each batch is appended into its own partition ``<batch_col>=<batch id>``
+by one job. Only after that job has returned is the batch id recorded in a
+sibling folder, ``<location>_merged``. A run that stops while a batch is being
+published leaves no record, so the next run merges that batch again. Nothing is
+ever deleted; merging a batch again only adds exact repeats of rows already
+stored, which the resolution below collapses, so it changes nothing.
 
 Reading the table resolves it: one row per key, the newest by the version
 columns. That resolution is a plain aggregation that collapses stale versions
@@ -18,7 +17,7 @@ daily commit writes only that day's rows instead of rewriting old data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,25 +64,24 @@ class KeyedTable:
             empty = self.spark.createDataFrame([], self.stored_schema)
             empty.write.mode("ignore").partitionBy(self.batch_col).parquet(self.location)
 
-    def merged_batches(self) -> set[str]:
-        """Ids of the committed batches, read from the partition folders of the table's files.
+    def _records(self):
+        """The folder with one empty file per merged batch, and its file system."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}_merged")
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-        Only the file listing is needed (no job runs). File names come back
-        as URIs of folders whose partition values Spark escaped, so each value
-        is unescaped twice: once as a URI, once as a partition value.
-        """
-        prefix = f"{self.batch_col}="
-        ids = set()
-        for path in self._stored().inputFiles():
-            folder = path.rsplit("/", 2)[-2]
-            if folder.startswith(prefix):
-                ids.add(unquote(unquote(folder[len(prefix):])))
-        return ids
+    def merged_batches(self) -> set[str]:
+        """Ids of the batches recorded as merged."""
+        folder, files = self._records()
+        if not files.exists(folder):
+            return set()
+        return {unquote(status.getPath().getName()) for status in files.listStatus(folder)}
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Commit ``batch`` (the table's columns) as batch ``batch_id`` in one job."""
+        """Append ``batch`` (the table's columns) as batch ``batch_id``, then record it as merged."""
         rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
         rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
+        folder, files = self._records()
+        files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe=""))).close()
 
     def compact_to(self, location: str, batch_id: str = "compacted") -> KeyedTable:
         """Write the resolved table as a single batch at a new ``location`` and return that table.

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
 
-DEFAULT_BUCKETS = 64
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -33,14 +32,14 @@ def ordered_prefix(
     weight_cols: Sequence[str],
     descending: bool = False,
     nulls_first: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<w>_before`` = sum of ``w`` over all rows whose value comes strictly earlier.
 
     ``values`` must hold each value of ``value_col`` at most once (NULL
     included). Any orderable type works; NULL and NaN sort as Spark orders
-    them. The values are range-partitioned in that order into ``buckets``
-    ordered buckets and checkpointed, so bucket numbers stay fixed for the
+    them. The values are range-partitioned in that order into ordered buckets, as
+    many as the session's shuffle partitions or ``buckets``, and checkpointed, so bucket numbers stay fixed for the
     in-bucket sums, the bucket totals and the final join.
     """
     v = F.col(value_col)
@@ -48,13 +47,13 @@ def ordered_prefix(
         order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
     else:
         order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
-    ranged = values.repartitionByRange(buckets, order).withColumn("_bucket", F.spark_partition_id())
+    ranged = values.repartitionByRange(*([buckets] if buckets else []), order).withColumn("_bucket", F.spark_partition_id())
     bucketed = checkpointed(ranged)
     inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:
         bucketed = bucketed.withColumn(f"_{w}_in", F.coalesce(F.sum(w).over(inside), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
-    # At most ``buckets`` rows: ordering them on one task is cheap and bounded.
+    # One row per bucket: ordering them on one task is cheap and bounded.
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(earlier), F.lit(0)).alias(f"_{w}_off") for w in weight_cols]
@@ -71,7 +70,7 @@ def global_rank(
     rank_col: str = "rank",
     descending: bool = False,
     nulls_first: bool | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """``RANK() OVER (ORDER BY order_col)`` over the whole table, as an int column.
 

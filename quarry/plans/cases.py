@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day
-from quarry.operators import long_series
 from quarry.operators.profile import describe
 from quarry.operators.ranking import top_k
 from quarry.operators.series import Series
 from quarry.operators.sql import run_sql
-from quarry.session import fresh_path
+from quarry.session import table_path
+from quarry.sources.catalog import replace_table
 from quarry.sources import schemas
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import read_table
@@ -97,19 +97,15 @@ def cases_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("location", "report_day", "new_cases", "cumulative_cases")
 
 
-def cases_trailing_mean(
-    spark: SparkSession, base_dir: str, max_window_rows: int = long_series.MAX_WINDOW_ROWS
-) -> DataFrame:
+def cases_trailing_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean new cases over the up to three reports just before each one in a location.
 
-    Reports are ordered by day, then new cases and new deaths (NULLs first).
-    A location with more than ``max_window_rows`` reports is spread over many
-    tasks instead of running as one window partition.
+    Reports are ordered by day, then new cases and new deaths (NULLs first). A
+    location has about one report per day, so its series stays short.
     """
     order = [F.col("report_day").asc(), F.col("new_cases").asc_nulls_first(), F.col("new_deaths").asc_nulls_first()]
-    rows = dated_cases(spark, base_dir).select("location", "report_day", "new_cases", "new_deaths")
-    out = long_series.trailing_mean(rows, ["location"], order, "new_cases", 3, "trailing_mean_3", max_window_rows)
-    return out.select("location", "report_day", "new_cases", "trailing_mean_3")
+    mean = Series(["location"], order).trailing_mean("new_cases", 3)
+    return dated_cases(spark, base_dir).select("location", "report_day", "new_cases", mean.alias("trailing_mean_3"))
 
 
 def cases_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,13 +148,11 @@ def covid_location_summary(
     one summary row per location to ``table``; both replace earlier runs by
     pointing the tables at this run's new folders. Returns the summary table.
     """
-    root = location or fresh_path(spark, "tables/covid")
+    root = location or table_path(spark, "covid")
     cases = load_cases(spark, base_dir)
     bad = with_report_day(cases).filter(F.col("report_day").isNull()).drop("report_day")
-    bad.write.mode("overwrite").option("path", f"{root}/{quarantine_table}").saveAsTable(quarantine_table)
-    summary = location_summary(cases)
-    summary.write.mode("overwrite").option("path", f"{root}/{table}").saveAsTable(table)
-    return spark.table(table)
+    replace_table(bad, quarantine_table, f"{root}/{quarantine_table}")
+    return replace_table(location_summary(cases), table, f"{root}/{table}")
 
 
 def read_cases_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -39,7 +39,7 @@ def churn_pipeline() -> Pipeline:
 
 def fit_churn_model(complete: DataFrame) -> PipelineModel:
     """The churn pipeline fitted on complete records."""
-    return churn_pipeline().fit(complete)
+    return classify.fit(churn_pipeline(), complete)
 
 
 def churn_complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def churn_rate_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
 def two_feature_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """The basic classification job: assembly and logistic regression on two columns, as one model."""
     rows = load_customers(spark, base_dir).dropna(subset=["tenure", "MonthlyCharges", LABEL])
-    model = classify.classifier_pipeline(["tenure", "MonthlyCharges"], LABEL).fit(rows)
+    model = classify.fit(classify.classifier_pipeline(["tenure", "MonthlyCharges"], LABEL), rows)
     return score(model, rows).select("customerID", "probability", "prediction")
 
 

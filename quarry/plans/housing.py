@@ -64,12 +64,21 @@ def housing_value_by_age_band(spark: SparkSession, base_dir: str, width: int = 1
 
 
 def housing_block_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The housing exploration job as one report: a profile row per column.
+    """The housing exploration job as one report in three sections.
 
-    Row count, values, NULLs, approximate distinct values, mean, standard
-    deviation, min and max, all from one pass over the blocks.
+    ``preview``: five blocks' median age and room total. ``column``: row count,
+    values, NULLs, approximate distinct values, mean, standard deviation, min and
+    max of each column, from one pass. ``room_total``: every distinct room total
+    with its blocks' summed median age. Columns of other sections are NULL.
     """
-    return column_profile(load_blocks(spark, base_dir))
+    blocks = load_blocks(spark, base_dir)
+    sections = {
+        "preview": housing_preview(spark, base_dir),
+        "column": column_profile(blocks),
+        "room_total": housing_age_sum_by_rooms(spark, base_dir),
+    }
+    preview, columns, rooms = [df.select(F.lit(name).alias("section"), "*") for name, df in sections.items()]
+    return preview.unionByName(columns, allowMissingColumns=True).unionByName(rooms, allowMissingColumns=True)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs.

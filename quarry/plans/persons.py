@@ -6,6 +6,8 @@ NULL name never matches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ OLDER_THAN_SQL = "SELECT Name, Age FROM people WHERE Age > :age"
 YOUNGER_THAN_SQL = "SELECT * FROM people WHERE Age < :age"
 NAMES_SQL = "SELECT Name FROM people"
 AGE_COUNTS_SQL = "SELECT Age, COUNT(*) AS people FROM people GROUP BY Age"
-JOBS_JOIN_SQL = "SELECT p.Name, p.Age, j.Job FROM people p JOIN jobs j ON p.Name = j.Name"
 
 
 def persons_older_than_30(spark: SparkSession, base_dir: str, age: int = 30) -> DataFrame:
@@ -60,8 +61,8 @@ def persons_jobs_join(spark: SparkSession, base_dir: str) -> DataFrame:
     Spark picks the join strategy: the job list is broadcast while it is
     small, and adaptive execution splits a name that is shared by many rows.
     """
-    views = {"people": load_persons(spark, base_dir), "jobs": load_jobs(spark, base_dir)}
-    return run_sql(spark, JOBS_JOIN_SQL, views)
+    people, jobs = load_persons(spark, base_dir), load_jobs(spark, base_dir)
+    return equi_join(people.select("Name", "Age"), jobs.select("Name", "Job"), "Name").select("Name", "Age", "Job")
 
 
 def jobs_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,34 +152,34 @@ def persons_cache_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def persons_sql_basics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The SQL basics job as a report: one row per step with the rows it yields.
+    """The SQL basics job as a report: one figure per step, each of which depends on what the step does.
 
     Names the list as a view, keeps it in memory while the filters,
     projection, age counts, job join, NULL cleaning and rank run on it, and
-    repartitions it. The report is checkpointed before the cache is released.
+    repartitions it. Pairs of people and jobs are counted from the counts per
+    name. The report is checkpointed before the cache is released.
     """
     people = load_persons(spark, base_dir).select("Name", "Age")
-    jobs = load_jobs(spark, base_dir).select("Name", "Job")
+    jobs = load_jobs(spark, base_dir).groupBy("Name").agg(F.count("*").alias("jobs"))
     with cached(people) as p:
-        views = {"people": p, "jobs": jobs}
+        views = {"people": p}
+        filled = p.fillna({"Age": 0, "Name": "Unknown"})
+        per_name = p.groupBy("Name").agg(F.count("*").alias("people"))
         steps = {
-            "older_than_30": run_sql(spark, OLDER_THAN_SQL, views, {"age": 30}),
-            "younger_than_30": run_sql(spark, YOUNGER_THAN_SQL, views, {"age": 30}),
-            "names": run_sql(spark, NAMES_SQL, views),
-            "age_groups": run_sql(spark, AGE_COUNTS_SQL, views),
-            "jobs_join": run_sql(spark, JOBS_JOIN_SQL, views),
-            "dropna_any": p.dropna(how="any"),
-            "dropna_age": p.dropna(subset=["Age"]),
-            "fillna_defaults": p.fillna({"Age": 0, "Name": "Unknown"}),
-            "age_rank": global_rank(p, "Age", "age_rank"),
-            "repartitioned": p.repartition(4),
+            "older_than_30": (run_sql(spark, OLDER_THAN_SQL, views, {"age": 30}), F.count("*")),
+            "younger_than_30": (run_sql(spark, YOUNGER_THAN_SQL, views, {"age": 30}), F.count("*")),
+            "distinct_names": (run_sql(spark, NAMES_SQL, views), F.count_distinct("Name")),
+            "age_groups": (run_sql(spark, AGE_COUNTS_SQL, views), F.count("*")),
+            "job_pairs": (equi_join(per_name, jobs, "Name"), F.sum(F.col("people") * F.col("jobs"))),
+            "dropna_any": (p.dropna(how="any"), F.count("*")),
+            "dropna_age": (p.dropna(subset=["Age"]), F.count("*")),
+            "unknown_names": (filled, F.count_if(F.col("Name") == "Unknown")),
+            "zero_ages": (filled, F.count_if(F.col("Age") == 0)),
+            "highest_rank": (global_rank(p, "Age", "age_rank"), F.max("age_rank")),
+            "partitions": (p.repartition(4).select(F.spark_partition_id().alias("part")), F.count_distinct("part")),
         }
-        parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows")
-                 for name, df in steps.items()]
-        report = parts[0]
-        for part in parts[1:]:
-            report = report.unionByName(part)
-        report = checkpointed(report)
+        parts = [df.agg(figure.cast("long").alias("value")).select(F.lit(name).alias("step"), "value") for name, (df, figure) in steps.items()]
+        report = checkpointed(reduce(DataFrame.unionByName, parts))
     return report
 
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.mapping import map_values
 from quarry.operators.merge import KeyedTable, merge_in_batches
 from quarry.operators.ranking import global_rank, top_k
 from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
-from quarry.session import checkpointed, fresh_path
+from quarry.session import checkpointed, fresh_path, table_path
+from quarry.sources.catalog import replace_table
 from quarry.sources.csv import read_csv
 from quarry.sources.schemas import STORE_SALES
 from quarry.sources.tables import read_table
@@ -41,6 +43,11 @@ def load_current_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_sales(read_table(spark, base_dir, "store_sales"))
 
 
+def load_series_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows, already partitioned by series: versions and series windows share one shuffle."""
+    return current_sales(read_table(spark, base_dir, "store_sales").repartition(*SERIES.keys))
+
+
 def sales_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw daily sales reduced to one current row per store, product and day."""
     return load_current_sales(spark, base_dir)
@@ -70,33 +77,32 @@ def sales_window_measures(
     run: each run writes a new folder and the table is pointed at it, so no
     earlier files are deleted. Returns the written table.
     """
-    location = location or fresh_path(spark, f"tables/{table}")
-    measures = with_window_measures(load_current_sales(spark, base_dir))
-    measures.write.mode("overwrite").option("path", location).saveAsTable(table)
-    return spark.table(table)
+    location = location or table_path(spark, table)
+    measures = with_window_measures(load_series_sales(spark, base_dir))
+    return replace_table(measures, table, location)
 
 
 def sales_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold so far in each series, by day."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(*SALES_KEY, "sales_qty", SERIES.running_sum("sales_qty").alias("running_qty"))
 
 
 def sales_running_max_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest unit price seen so far in each series (a running, never falling maximum)."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(*SALES_KEY, "price", SERIES.running_max("price").alias("running_max_price"))
 
 
 def sales_prev_qty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold on the previous recorded day of the same series."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(*SALES_KEY, "sales_qty", SERIES.lag("sales_qty", 1).alias("prev_qty"))
 
 
 def sales_lead_qty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold on the next recorded day, and the value at offset minus one (the previous day)."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(
         *SALES_KEY, "sales_qty",
         SERIES.lead("sales_qty", 1).alias("next_qty"),
@@ -106,19 +112,19 @@ def sales_lead_qty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_trailing_mean_3(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean units over the up to three previous recorded days, excluding the current one."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(*SALES_KEY, "sales_qty", SERIES.trailing_mean("sales_qty", 3).alias("trailing_mean_3"))
 
 
 def sales_expanding_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean units over all earlier recorded days of the series."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(*SALES_KEY, "sales_qty", SERIES.expanding_mean("sales_qty").alias("expanding_mean"))
 
 
 def sales_expanding_mean_inclusive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean units over all recorded days so far, the current one included."""
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     return cur.select(
         *SALES_KEY, "sales_qty", SERIES.expanding_mean("sales_qty", include_current=True).alias("mean_so_far")
     )
@@ -141,7 +147,7 @@ def sales_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     Only days where both prices are known count; the change is the new price
     minus the previous one.
     """
-    cur = load_current_sales(spark, base_dir)
+    cur = load_series_sales(spark, base_dir)
     with_prev = cur.select(*SALES_KEY, SERIES.lag("price", 1).alias("prev_price"), "price")
     changed = with_prev.filter(F.col("prev_price") != F.col("price"))
     return changed.withColumn("price_change", F.col("price") - F.col("prev_price"))
@@ -281,13 +287,21 @@ def load_days(raw: DataFrame) -> list:
     return ([None] if None in days else []) + sorted(d for d in days if d is not None)
 
 
-def rows_loaded_on(raw: DataFrame, day) -> DataFrame:
-    """Rows loaded on ``day``, as a range on ``loaded_at`` that Parquet pushes down to row groups."""
-    if day is None:
-        return raw.filter(F.col("loaded_at").isNull())
-    start = F.lit(day).cast("timestamp_ntz")
-    end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
-    return raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+def batch_of_day(day) -> str:
+    return NO_LOAD_TIME if day is None else day.isoformat()
+
+
+def stage_by_load_day(raw: DataFrame, days: list) -> DataFrame:
+    """Write the rows of ``days`` once, one folder per load day, so that each merge reads only its own.
+
+    Rows arrive in load order, so every task writes to few folders.
+    """
+    day = F.coalesce(F.to_date("loaded_at").cast("string"), F.lit(NO_LOAD_TIME))
+    path = fresh_path(raw.sparkSession, "loads")
+    wanted = raw.withColumn("staged_day", day).filter(F.col("staged_day").isin([batch_of_day(d) for d in days]))
+    wanted.write.partitionBy("staged_day").parquet(path)
+    schema = T.StructType([*raw.schema, T.StructField("staged_day", T.StringType())])
+    return raw.sparkSession.read.schema(schema).parquet(path)
 
 
 def merge_daily_loads(spark: SparkSession, raw: DataFrame, location: str, days: list | None = None) -> DataFrame:
@@ -300,12 +314,18 @@ def merge_daily_loads(spark: SparkSession, raw: DataFrame, location: str, days:
     they lose to any timed version of their key. Returns the table after the
     last commit: the current row of every key.
     """
-    table = KeyedTable(spark, location, STORE_SALES, SALES_KEY, SALES_VERSION, batch_col="load_day")
-    wanted = load_days(raw) if days is None else days
-    batches = ((NO_LOAD_TIME if day is None else day.isoformat(), rows_loaded_on(raw, day)) for day in wanted)
+    table = sales_table(spark, location)
+    done = table.merged_batches()
+    wanted = [day for day in (load_days(raw) if days is None else days) if batch_of_day(day) not in done]
+    staged = stage_by_load_day(raw, wanted) if wanted else raw
+    batches = ((batch_of_day(day), staged.filter(F.col("staged_day") == batch_of_day(day))) for day in wanted)
     return merge_in_batches(table, batches)
 
 
+def sales_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, STORE_SALES, SALES_KEY, SALES_VERSION, batch_col="load_day")
+
+
 def sales_daily_upsert(
     spark: SparkSession, base_dir: str, location: str | None = None, days: list | None = None
 ) -> DataFrame:
@@ -314,7 +334,22 @@ def sales_daily_upsert(
     Without a ``location`` the job builds a fresh table.
     """
     raw = read_table(spark, base_dir, "store_sales")
-    return merge_daily_loads(spark, raw, location or fresh_path(spark, "tables/sales_daily"), days)
+    return merge_daily_loads(spark, raw, location or table_path(spark, "sales_daily"), days)
+
+
+def sales_daily_upsert_compacted(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the daily loads, then compact all merged days into one batch that holds each key once.
+
+    The compacted table lies beside the merged one, which stays. Fails if the
+    two do not hold the same rows.
+    """
+    location = location or table_path(spark, "sales_daily")
+    merged = sales_daily_upsert(spark, base_dir, location)
+    compacted = sales_table(spark, location).compact_to(table_path(spark, "sales_compacted")).current()
+    count_and_hash = [F.count("*"), F.sum(F.xxhash64(*merged.columns).cast("decimal(38,0)"))]
+    if merged.agg(*count_and_hash).first() != compacted.agg(*count_and_hash).first():
+        raise RuntimeError("the compacted table differs from the merged one")
+    return compacted
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs.

@@ -1,24 +1,18 @@
 """Where jobs keep the files they write.
 
-Jobs that write tables, checkpoints or staged files put them under the
-session's checkpoint directory (``spark.checkpoint.dir``), which on a cluster
-names a folder every executor can reach. The setting is read from the session;
-only a local session without one gets a private folder, so tests and one-off
-local runs work unchanged.
+Checkpoints, stream state and staged files go under the session's checkpoint
+directory (``spark.checkpoint.dir``), finished tables under its warehouse
+folder (``spark.sql.warehouse.dir``). On a cluster every executor must reach
+both. A session without a checkpoint directory gets one in the warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for this session's checkpoints and job output."""
     sc = spark.sparkContext
@@ -30,12 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    folder = tempfile.mkdtemp(prefix="quarry-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -44,9 +33,9 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_path(spark: SparkSession, label: str) -> str:
-    """A fixed folder path under the checkpoint root, reused across runs of a job."""
-    return f"{checkpoint_root(spark)}/quarry/{label}"
+def table_path(spark: SparkSession, label: str) -> str:
+    """A new, unused folder path for a finished table, under the warehouse folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -57,18 +46,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over every core before CPU-heavy row work (JSON parsing, say).
-
-    A small input can arrive as a single split (one Parquet row group), which
-    would leave the work to one task. When ``df`` has fewer partitions than
-    the session's default parallelism it is redistributed round-robin over
-    that many; an input with enough splits, as any large one has, is returned
-    unchanged, so there is no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

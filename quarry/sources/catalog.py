@@ -41,3 +41,14 @@ def append(df: DataFrame, name: str, provider: str = "parquet") -> None:
 def scan(spark: SparkSession, name: str) -> DataFrame:
     """The table's current contents."""
     return spark.table(name)
+
+
+def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Write ``df`` to the new folder ``location``, then point ``table`` at it.
+
+    If the write fails, an earlier table stays as it was. Its files are kept.
+    """
+    spark = df.sparkSession
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return spark.catalog.createTable(table, path=location, source="parquet")

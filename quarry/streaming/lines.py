@@ -10,6 +10,8 @@ rows only, merged into a keyed table. None of them deletes earlier output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,13 +71,16 @@ def write_complete(
     """After each micro-batch, publish the complete result under ``table_path``.
 
     File sinks cannot take complete output, so ``foreachBatch`` writes each
-    batch's complete result to its own folder ``epoch=<batch id>``; readers
-    take the newest (``read_complete``). A batch replayed after a restart
-    finds its folder already written and leaves it as it is, since its result
-    is the same; nothing is deleted.
+    batch's complete result to a new folder and then records it in a sibling
+    folder, ``<table_path>_published``; readers take the newest recorded one
+    (``read_complete``). A batch replayed after a restart is written again to a
+    folder of its own, whatever an earlier attempt left; nothing is deleted.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{table_path}/{EPOCH_COL}={batch_id}")
+        folder = f"{EPOCH_COL}-{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{table_path}/{folder}")
+        record = batch.sparkSession.range(1, numPartitions=1).select(F.lit(batch_id).cast("long").alias(EPOCH_COL), F.lit(folder).alias("folder"))
+        record.write.mode("append").parquet(f"{table_path}_published")
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -89,13 +94,13 @@ def read_complete(spark: SparkSession, table_path: str, schema: T.StructType | N
     an empty table.
     """
     try:
-        published = spark.read.parquet(table_path)
+        published = spark.read.schema(f"{EPOCH_COL} long, folder string").parquet(f"{table_path}_published")
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    newest = published.agg(F.max(EPOCH_COL)).first()[0]
-    return published.filter(F.col(EPOCH_COL) == newest).drop(EPOCH_COL)
+    newest = published.agg(F.max(F.struct(EPOCH_COL, "folder")).alias("newest")).first()["newest"]
+    return spark.read.parquet(f"{table_path}/{newest['folder']}")
 
 
 def merge_updates(

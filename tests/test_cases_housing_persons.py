@@ -85,7 +85,10 @@ def test_distinct_estimate_within_tolerance(spark, sf001):
 
 def test_block_profile_matches_exact_statistics(spark, data_root):
     base = f"{data_root}/odd"
-    rows = {r["column_name"]: r for r in housing.housing_block_profile(spark, base).collect()}
+    report = housing.housing_block_profile(spark, base).cache()
+    assert report.filter("section = 'preview'").count() == 5
+    assert_same_rows(report.filter("section = 'room_total'").select("totalRooms", "age_sum"), housing.HOUSING_AGE_SUM_BY_ROOMS_SQL, base)
+    rows = {r["column_name"]: r for r in report.filter("section = 'column'").collect()}
     assert list(rows) == housing.HOUSING_COLUMNS
     for c in housing.HOUSING_COLUMNS:
         exact = duck(
@@ -101,27 +104,21 @@ def test_block_profile_matches_exact_statistics(spark, data_root):
 
 def test_sql_basics_report(spark, data_root):
     base = f"{data_root}/odd"
-    rows = {r["step"]: r["rows"] for r in persons.persons_sql_basics(spark, base).collect()}
+    rows = {r["step"]: r["value"] for r in persons.persons_sql_basics(spark, base).collect()}
 
-    def n(sql):
-        return duck(f"SELECT COUNT(*) AS n FROM ({sql})", base).to_pylist()[0]["n"]
+    def n(sql, figure="COUNT(*)"):
+        return duck(f"SELECT CAST({figure} AS BIGINT) AS n FROM ({sql})", base).to_pylist()[0]["n"]
 
     assert rows == {
         "older_than_30": n(persons.PERSONS_OLDER_THAN_30_SQL),
         "younger_than_30": n(persons.PERSONS_YOUNGER_THAN_30_SQL),
-        "names": n(persons.PERSONS_NAMES_SQL),
+        "distinct_names": n(persons.PERSONS_NAMES_SQL, "COUNT(DISTINCT Name)"),
         "age_groups": n(persons.PERSONS_AGE_COUNTS_SQL),
-        "jobs_join": n(persons.PERSONS_JOBS_JOIN_SQL),
+        "job_pairs": n(persons.PERSONS_JOBS_JOIN_SQL),
         "dropna_any": n("SELECT * FROM persons WHERE Name IS NOT NULL AND Age IS NOT NULL"),
         "dropna_age": n(persons.PERSONS_DROPNA_AGE_SQL),
-        "fillna_defaults": n(persons.PERSONS_FILLNA_DEFAULTS_SQL),
-        "age_rank": n(persons.PERSONS_AGE_RANK_SQL),
-        "repartitioned": n(persons.PERSONS_AS_STORED_SQL),
+        "unknown_names": n(persons.PERSONS_FILLNA_DEFAULTS_SQL, "COUNT(*) FILTER (WHERE Name = 'Unknown')"),
+        "zero_ages": n(persons.PERSONS_FILLNA_DEFAULTS_SQL, "COUNT(*) FILTER (WHERE Age = 0)"),
+        "highest_rank": n(persons.PERSONS_AGE_RANK_SQL, "MAX(age_rank)"),
+        "partitions": 4,
     }
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_trailing_mean_spread_over_tasks_matches_window(spark, data_root, folder):
-    base = f"{data_root}/{folder}"
-    spread = cases.cases_trailing_mean(spark, base, max_window_rows=0)
-    assert_same_rows(spread, cases.CASES_TRAILING_MEAN_SQL, base)

@@ -1,8 +1,7 @@
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import equi_join, fits
+from quarry.operators.joins import equi_join
 from quarry.operators.mapping import map_values
 from quarry.operators.profile import describe, null_counts
 from quarry.operators.ranking import global_rank, positions, top_k
@@ -10,18 +9,14 @@ from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
 
 
-def test_join_strategies_keep_inner_semantics(spark):
+def test_join_keeps_inner_semantics(spark):
     # Keys made up for the test: a repeated key, a NULL key and an unmatched key.
     left = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "k string, x int")
     right = spark.createDataFrame([("a", "p"), ("a", "q"), (None, "r"), ("c", "s")], "k string, y string")
-    for strategy in (None, "broadcast", "shuffle_hash", "merge"):
-        rows = sorted(tuple(r) for r in equi_join(left, right, "k", strategy=strategy, broadcast_max_rows=10).collect())
-        assert rows == [("a", 1, "p"), ("a", 1, "q"), ("a", 2, "p"), ("a", 2, "q")]
+    rows = sorted(tuple(r) for r in equi_join(left, right, "k").collect())
+    assert rows == [("a", 1, "p"), ("a", 1, "q"), ("a", 2, "p"), ("a", 2, "q")]
     empty = right.filter(F.lit(False))
     assert equi_join(left, empty, "k").count() == 0
-    assert fits(right, 4) and not fits(right, 3)
-    with pytest.raises(ValueError):
-        equi_join(left, right, "k", strategy="nested_loop")
 
 
 def test_rank_and_positions_on_ties_and_nulls(spark):

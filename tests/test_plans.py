@@ -19,10 +19,10 @@ def _tree(text: str) -> str:
     return text.split("\n\n")[0]
 
 
-def test_all_series_measures_share_one_window_and_two_exchanges(spark, sf001):
-    text = _tree(plan(sales.with_window_measures(sales.load_current_sales(spark, sf001))))
+def test_all_series_measures_share_one_window_and_one_exchange(spark, sf001):
+    text = _tree(plan(sales.with_window_measures(sales.load_series_sales(spark, sf001))))
     assert text.count("Window (") == 1
-    assert text.count("Exchange (") == 2
+    assert text.count("Exchange (") == 1
 
 
 def test_version_resolution_aggregates_before_its_shuffle(spark, sf001):

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.ml.metrics import roc_auc
-from quarry.operators.long_series import trailing_mean
 from quarry.operators.ranking import global_rank, positions
+from quarry.operators.series import Series
 from quarry.operators.versions import latest_per_key
 
 SETTINGS = settings(
@@ -69,18 +69,17 @@ def test_positions_within_keys_are_dense_and_ordered(spark, rows):
 
 @SETTINGS
 @given(st.lists(st.tuples(keys, st.integers(0, 5), small_int), min_size=1, max_size=30))
-def test_trailing_mean_paths_agree_with_brute_force(spark, rows):
+def test_trailing_mean_matches_brute_force(spark, rows):
     # Unique order per key (day, then id) so both paths see the same sequence.
     df = spark.createDataFrame(_rows(rows), "id int, k string, day int, v int")
     order = [F.col("day"), F.col("id")]
-    window = {r["id"]: r["m"] for r in trailing_mean(df, ["k"], order, "v", 3, "m").collect()}
-    spread = {r["id"]: r["m"] for r in trailing_mean(df, ["k"], order, "v", 3, "m", max_window_rows=0).collect()}
+    window = {r["id"]: r["m"] for r in df.withColumn("m", Series(["k"], order).trailing_mean("v", 3)).collect()}
     for k in {r[0] for r in rows}:
         seq = sorted((day, i, v) for i, (kk, day, v) in enumerate(rows) if kk == k)
         for j, (_, i, _) in enumerate(seq):
             prev = [v for _, _, v in seq[max(0, j - 3):j] if v is not None]
             want = sum(prev) / len(prev) if prev else None
-            for got in (window[i], spread[i]):
+            for got in (window[i],):
                 assert (got is None and want is None) or math.isclose(got, want)
 
 

@@ -3,14 +3,14 @@ import io
 
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root, checkpointed, fresh_path, spread_for_cpu, stable_path
+from quarry.session import checkpoint_root, checkpointed, fresh_path, table_path
 
 
 def test_paths_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
-    assert stable_path(spark, "y") == stable_path(spark, "y")
+    assert table_path(spark, "y").startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_checkpointed_cuts_lineage(spark):
@@ -22,11 +22,3 @@ def test_checkpointed_cuts_lineage(spark):
         cut.explain("extended")
     optimized = buf.getvalue().split("== Optimized Logical Plan ==")[1]
     assert "Range" not in optimized
-
-
-def test_spread_only_when_too_few_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(10).coalesce(1)
-    assert spread_for_cpu(one).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread_for_cpu(many) is many
