@@ -65,9 +65,11 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = letters[bounds[text]]
             chunk = np.arange(len(begin)) - np.searchsorted(text, text)
             ids = batch.select(["id", "hash"]).take(pa.array(row + text))
-            spans = (letters[words.start[begin]] - offset, letters[words.end[last]] - offset, last - begin + 1)
-            columns = [*ids.columns, pa.array(chunk, pa.int32()), pa.array(digest.view(np.int64)), *[pa.array(x, pa.int32()) for x in spans]]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "hash", "chunk", "digest", "start", "end", "words"])
+            # Chunk rows are most of what is shuffled, so two numbers share a column each.
+            place = chunk * (2 * LONGEST) + last - begin + 1
+            span = (letters[words.start[begin]] - offset) << 32 | letters[words.end[last]] - offset
+            columns = [*ids.columns, pa.array(digest.view(np.int64)), pa.array(place), pa.array(span)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "hash", "digest", "place", "span"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -80,16 +82,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     NULL and empty texts have no passages.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    chunks = plain.mapInArrow(_chunk_rows, "id long, hash long, chunk int, digest long, start int, end int, words int")
-    chunks = staged(chunks.withColumn("rank", F.coalesce("id", F.lit(2**63 - 1))), "chunks")
-    found = chunks.groupBy("digest").agg(F.count("*").alias("times"), F.min("rank").alias("first")).filter("times > 1").drop("times")
-    repeated = chunks.join(found, "digest")
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text).alias("hash"), text.alias("text"))
+    chunks = staged(plain.mapInArrow(_chunk_rows, "id long, hash int, digest long, place long, span long"), "chunks")
+    rank = F.coalesce("id", F.lit(2**63 - 1))
+    found = chunks.groupBy("digest").agg(F.count("*").alias("times"), F.min(rank).alias("first")).filter("times > 1").drop("times")
+    repeated = staged(chunks.join(found, "digest").withColumn("rank", rank), "repeated")
     # In the first document itself, the first place of each chunk is the original.
-    own = repeated.filter("rank = first").groupBy("rank", "digest").agg(F.min(F.struct("hash", "chunk")).alias("original"))
-    own = own.select("rank", "digest", "original.hash", "original.chunk", F.lit(True).alias("is_original"))
-    later = repeated.join(own, ["rank", "digest", "hash", "chunk"], "left").filter("is_original is null").drop("is_original")
-    later = later.dropDuplicates(["rank", "hash", "chunk"])
+    own = repeated.filter("rank = first").groupBy("rank", "digest").agg(F.min(F.struct("hash", "place")).alias("original"))
+    own = own.select("rank", "digest", "original.hash", "original.place", F.lit(True).alias("is_original"))
+    later = repeated.join(own, ["rank", "digest", "hash", "place"], "left").filter("is_original is null")
+    later = later.dropDuplicates(["rank", "hash", "place"]).select(
+        "id", "rank", "hash", "first", F.floor(F.col("place") / (2 * LONGEST)).alias("chunk"), (F.col("place") % (2 * LONGEST)).alias("words"),
+        F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("end"),
+    )
     in_text = Window.partitionBy("rank", "hash").orderBy("chunk")
     runs = later.withColumn("run", F.col("chunk") - F.row_number().over(in_text)).groupBy("id", "hash", "run")
     passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first").alias("first"))
@@ -105,7 +110,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     passages = repeated_passages(docs, id_col, text_col, least_words)
     cuts = passages.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    text_hash = F.hash(F.coalesce(F.col(text_col), F.lit("")))
     joined = docs.withColumn("_same", text_hash).join(cuts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_same") == F.col("_hash")), "left")
     froms = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
     tos = F.concat(F.col("_cuts.start"), F.array(F.length(text_col)))
