@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -210,7 +211,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             for row, chars, bounds in text_blocks(batch.column(text_col)):
                 text, term, weight = shared.value.vectors(chars, bounds)
                 with_terms, start = np.unique(text, return_index=True)
-                for i, j, k in zip(with_terms, start, [*start[1:], len(text)], strict=True):
+                for i, (j, k) in zip(with_terms, pairwise([*start, len(text)]), strict=True):
                     scores[row + i], evidence[row + i] = shared.value.judge(term[j:k], weight[j:k])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], names=[*batch.schema.names, "score", "evidence"]

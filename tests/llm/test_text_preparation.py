@@ -12,7 +12,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import chunk_dedup, differencing, jobs, line_rules, merkle, mixture, order_minhash, packing, toxic_neighbours
+from quarry.llm import (
+    chunk_dedup,
+    codeword_language,
+    differencing,
+    jobs,
+    line_rules,
+    merkle,
+    mixture,
+    neighbour_quality,
+    order_minhash,
+    packing,
+    toxic_neighbours,
+)
 from quarry.llm.components import components
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -193,6 +205,17 @@ def test_block_max_index_equals_full_scan():
         assert np.allclose(cosine, np.sort(full[:, terms] @ weights)[::-1][:15])
 
 
+def test_models_score_odd_rows(spark, odd):
+    sample = spark.createDataFrame([(i, i % 2, 1.0, f"{_text(i, 20)} " + "vile " * (i % 2)) for i in range(60)], "doc_id long, label int, share double, text string")
+    model = toxic_neighbours.fit_toxicity(odd, sample)
+    scored = toxic_neighbours.score_toxicity(odd, model)
+    assert scored.count() == odd.count() and scored.filter("score < 0.5 and size(evidence) = 0").count() == odd.count()
+    assert toxic_neighbours.score_toxicity(sample.filter("label = 1"), model).filter("score > 0.9").count() == 30
+    assert neighbour_quality.score_quality(odd, neighbour_quality.fit_neighbours(sample)).filter("score between 0 and 1").count() == odd.count()
+    languages = codeword_language.fit_languages(sample.withColumn("label", F.col("label").cast("string")))
+    assert codeword_language.identify_language(odd, languages).filter("lang_pred = 'und'").count() == 4
+
+
 @pytest.mark.parametrize("job, truth, least", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, data_root, job, truth, least):
     folder = f"{data_root}/sf0.1"
