@@ -12,9 +12,10 @@ numbered within their length in a distributed sort and look up their place.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,65 +25,65 @@ from pyspark.sql import functions as F
 from quarry.llm.staging import running_total, staged
 
 END_OF_TEXT = 1
-MOST_WORDS = 600_000
+MOST_WORDS = 1_000_000
 _PUNCTUATION = ".,!?;:#$%&*|"
 _encoders: dict[str, WordEncoder] = {}
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Tokens of texts by a vocabulary whose tokens never cross a space, with the tokens of each word kept.
 
     The tokenizer drops white space and cuts letters from punctuation before it
     merges, so a text's ids are those of its space-separated words in turn, and
-    a word's are those of its letters and of the punctuation after them.
+    a word's are those of its letters and of the punctuation after them. Runs of
+    Latin-1 letters need no more than lower case and the merges themselves; only
+    other words take the tokenizer's whole, slower way. As a mapping, it numbers
+    the words met so far.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.forget()
+
+    def forget(self) -> None:
         self.clear()
+        self.ids = array("I", [0])
+        self.ends = array("q", [1])  # the tokens of word n lie between ends n and n + 1
+        self._add("", [])
+
+    def _add(self, word: str, ids: Iterable[int]) -> int:
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self[word] = number = len(self.ends) - 2
+        return number
+
+    def _ids(self, word: str) -> array:
+        number = self[word]
+        return self.ids[self.ends[number] : self.ends[number + 1]]
 
-    def clear(self) -> None:
-        self.known = {"": 0}
-        self.start, self.length = [0], [0]
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.used = 0
-
-    def _ids(self, word: str) -> np.ndarray:
-        number = self.known.get(word)
-        if number is None:
-            number = self._add(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
-        return self.ids[self.start[number] : self.start[number] + self.length[number]]
-
-    def _add(self, word: str, ids: list[int] | np.ndarray) -> int:
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.start.append(self.used)
-        self.length.append(len(ids))
-        self.used += len(ids)
-        self.known[word] = len(self.start) - 1
-        return len(self.start) - 1
-
-    def _learn(self, word: str) -> int:
+    def __missing__(self, word: str) -> int:
         core = word.rstrip(_PUNCTUATION)
-        if core != word and core.isalpha():
-            return self._add(word, np.concatenate([self._ids(core.lower() if core.isascii() else core), self._ids(word[len(core) :])]))
-        return self._add(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if not core.isalpha() or max(core) > "\xff":
+            return self._add(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+        lower = core.lower()
+        if lower != word:
+            return self._add(word, self._ids(lower) + self._ids(word[len(core) :]))
+        shown = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
+        return self._add(word, [token.id for token in self.merges.tokenize(shown)])
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self.known) > MOST_WORDS:
-            self.clear()
-        words = text.replace("\n", " ").split(" ")
-        numbers = list(map(self.known.get, words))
-        if None in numbers:
-            known = self.known
-            numbers = [known[w] if n is None and w in known else self._learn(w) if n is None else n for n, w in zip(numbers, words, strict=True)]
-        start = np.array([self.start[n] for n in numbers])
-        length = np.array([self.length[n] for n in numbers])
-        ends = np.cumsum(length)
-        return self.ids[np.repeat(start - ends + length, length) + np.arange(ends[-1])]
+        if len(self) > MOST_WORDS:
+            self.forget()
+        numbers = np.array(list(map(self.__getitem__, text.replace("\n", " ").split(" "))))
+        ends = np.frombuffer(self.ends, np.int64)
+        start, stop = ends[numbers], ends[numbers + 1]
+        total = np.cumsum(stop - start)
+        return np.frombuffer(self.ids, np.uint32)[np.repeat(stop - total, stop - start) + np.arange(total[-1])]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
