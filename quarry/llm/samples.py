@@ -15,10 +15,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     the sample has a bounded number of rows, so it is broadcast to the texts.
     """
     known = labels.dropna(subset=[id_col, "label"]).groupBy(id_col).agg(F.min("label").alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)
-    drawn = known.withColumn("_draw", F.row_number().over(order)).filter(F.col("_draw") <= per_label).drop("_draw")
     counts = known.groupBy("label").agg(F.count("*").alias("_all"))
-    drawn = drawn.join(F.broadcast(counts), "label").withColumn("share", F.greatest(F.lit(1.0), F.col("_all") / per_label))
+    known = known.join(F.broadcast(counts), "label")
+    # Hashes are even, so the lowest ones lie under this bound; only those few are put in order in one task.
+    low = (F.xxhash64(id_col) / 2.0**64 + 0.5) * F.col("_all") < 2 * per_label + 100
+    order = Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)
+    drawn = known.filter(low).withColumn("_draw", F.row_number().over(order)).filter(F.col("_draw") <= per_label)
+    drawn = drawn.withColumn("share", F.greatest(F.lit(1.0), F.col("_all") / per_label))
     texts = docs.select(id_col, F.col(text_col).alias("text"))
     return texts.join(F.broadcast(drawn.select(id_col, "label", "share")), id_col)
 

@@ -26,6 +26,7 @@ from quarry.llm import (
     toxic_neighbours,
 )
 from quarry.llm.components import components
+from quarry.llm.samples import labelled_sample
 
 WORD = r"[^\x20\x09-\x0D]+"
 COLUMNS = "doc_id long, text string, source string, n_chars long, score string, size string"
@@ -205,6 +206,17 @@ def test_block_max_index_equals_full_scan():
         assert np.allclose(cosine, np.sort(full[:, terms] @ weights)[::-1][:15])
 
 
+def test_sample_takes_the_lowest_hashes_of_each_label(spark):
+    labels = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("label"))
+    docs = labels.select("doc_id", F.lit("a").alias("text"))
+    found = {(r.label, r.doc_id): r.share for r in labelled_sample(docs, labels, 80).collect()}
+    hashed = sorted(labels.select(F.xxhash64("doc_id").alias("hash"), "label", "doc_id").collect())
+    common = [r.doc_id for r in hashed if r.label == "common"]
+    assert {i for label, i in found if label == "common"} == set(common[:80])
+    assert {i for label, i in found if label == "rare"} == set(range(0, 6000, 100))
+    assert found["common", common[0]] == 5940 / 80 and found["rare", 0] == 1
+
+
 def test_models_score_odd_rows(spark, odd):
     sample = spark.createDataFrame([(i, i % 2, 1.0, f"{_text(i, 20)} " + "vile " * (i % 2)) for i in range(60)], "doc_id long, label int, share double, text string")
     model = toxic_neighbours.fit_toxicity(odd, sample)
