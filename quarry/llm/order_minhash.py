@@ -6,15 +6,21 @@ orders picks the ``PICKS`` least shingles and keeps them in text order; two
 texts agree on a sketch only if they share those shingles in the same order.
 Texts that agree on a sketch are aligned. Their similarity is the number of
 shingles matched in order over the number of distinct shingles of both, so it
-is never above their Jaccard similarity. At similarity 0.8 a sketch agrees with
-probability of about 0.8^10 = 0.11, and all 64 miss with less than one in a
-thousand; at 0.85 it is one in a million. Texts that only share a passage, at
-0.5 say, agree on one sketch in a thousand.
+is never above their Jaccard similarity. At similarity 0.8 a sketch of a long
+text agrees with probability of about 0.8^10 = 0.11, and all 64 miss with less
+than one in a thousand; at 0.85 it is one in a million. Texts that only share a
+passage, at 0.5 say, agree on one sketch in a thousand.
+
+The fewer shingles two texts have, the less often they agree on ten picks: at
+100 shingles and similarity 0.8 all sketches miss 1.5 in a thousand, and texts
+with fewer than ten in common never agree. So a text of under ``FEW`` shingles
+also meets others by single shingles, its rarest, which misses none that is
+alike; see ``_rarest_shingles``.
 
 Equal texts are reduced to one before anything is compared. Texts that agree
-on a sketch are first aligned with one of them only, their hub. Pairs that could
-still be alike are then found by what they share and the hub lacks, see
-``_pairs_beside_hubs``. So no link between two texts that share a sketch is
+on a sketch or a rare shingle are first aligned with one of them only, their
+hub. Pairs that could still be alike are then found by what they share and the
+hub lacks, see ``_pairs_beside_hubs``. So no link between two texts that met is
 lost, yet a large group of copies never forms all its pairs.
 """
 
@@ -37,6 +43,7 @@ from quarry.llm.text_arrays import find_words, mix, text_blocks
 SHINGLE = 5
 SKETCHES = 64
 PICKS = 10
+FEW = 100
 _random = np.random.default_rng(7)
 _WORD_PLACES = _random.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _PICK_PLACES = _random.integers(1, 2**63, PICKS, dtype=np.uint64) | np.uint64(1)
@@ -105,25 +112,29 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
 
 
-def _of_each_text(batches: Iterator[pa.RecordBatch], name: str, make: Callable) -> Iterator[pa.RecordBatch]:
-    """Replace the text, the last column, by the number of its shingles and a list made of them."""
+def _of_each_text(batches: Iterator[pa.RecordBatch], **makers: Callable) -> Iterator[pa.RecordBatch]:
+    """Replace the text, the last column, by the number of its shingles and lists made of them."""
     for batch in batches:
         for row, chars, bounds in text_blocks(batch.column(batch.num_columns - 1)):
             words = find_words(chars, bounds)
             labelled = [shingles(words.hash[i:j]) for i, j in pairwise(words.first)]
             kept = batch.slice(row, len(labelled)).columns[:-1]
             sizes = pa.array([len(x) for x in labelled], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*kept, sizes, _lists([make(x) for x in labelled])], names=[*batch.schema.names[:-1], "size", name]
-            )
+            lists = [_lists([make(x) for x in labelled]) for make in makers.values()]
+            yield pa.RecordBatch.from_arrays([*kept, sizes, *lists], names=[*batch.schema.names[:-1], "size", *makers])
+
 
+def _sketch_rows(threshold: float) -> Callable:
+    """Sketches of each text, and all shingles of one that may be alike to a text of under ``FEW``."""
 
-def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _of_each_text(batches, "sketches", lambda x: sketch(x) if len(x) else x)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _of_each_text(batches, sketches=lambda x: sketch(x) if len(x) else x, few=lambda x: x if len(x) * threshold < FEW else x[:0])
+
+    return run
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _of_each_text(batches, "shingles", lambda x: x)
+    return _of_each_text(batches, shingles=lambda x: x)
 
 
 def _align(threshold: float) -> Callable:
@@ -145,6 +156,21 @@ def _align(threshold: float) -> Callable:
     return run
 
 
+def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """Shingles by which texts with a list ``few`` of all their shingles meet every text alike to them: (node, shingle).
+
+    Texts alike at threshold t share at least t times the shingles of each. With
+    all shingles in one order, rarest first, such texts share one among the
+    first of each, where as many are left out as must be shared, less one.
+    """
+    each = texts.select("node", "size", F.explode("few").alias("shingle"))
+    often = staged(each.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1"), "often")
+    rarest = Window.partitionBy("node").orderBy(F.coalesce("times", F.lit(1)), "shingle")
+    ranked = each.join(often, "shingle", "left").withColumn("rank", F.row_number().over(rarest))
+    first = F.col("size") - F.ceil(threshold * F.col("size") - 1e-6) + 1
+    return ranked.filter((F.col("rank") <= first) & F.col("times").isNotNull()).select("node", "shingle")
+
+
 def _pairs_beside_hubs(aligned: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs of texts that may be alike although at least one of them is not like their common hub.
 
@@ -197,14 +223,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     an id are grouped like others; a class of such rows alone has a NULL id.
     """
     plain = docs.select(F.col(id_col).alias("_id"), F.md5(text_col).alias("_digest"), F.col(text_col).alias("_text"))
-    schema = plain.select("_id", "_digest").schema.add("size", IntegerType()).add("sketches", ArrayType(LongType()))
-    rows = staged(plain.mapInArrow(_sketch_rows, schema), "sketches")
+    schema = plain.select("_id", "_digest").schema.add("size", IntegerType()).add("sketches", ArrayType(LongType())).add("few", ArrayType(LongType()))
+    rows = staged(plain.mapInArrow(_sketch_rows(threshold), schema), "sketches")
 
     texts = rows.filter("size > 0").groupBy("_digest").agg(
-        F.min("_id").alias("_id"), F.min("size").alias("size"), F.first("sketches").alias("sketches")
+        F.min("_id").alias("_id"), F.min("size").alias("size"), F.first("sketches").alias("sketches"), F.first("few").alias("few")
     )
     texts = staged(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-    agreed = texts.select("node", F.explode("sketches").alias("sketch"))
+    # Hashes of sketches and of shingles do not meet, so both serve as keys of one table.
+    agreed = texts.select("node", F.explode("sketches").alias("sketch")).union(_rarest_shingles(texts, threshold))
     # Edited copies agree most with the text they were made from, and less with each other. So the
     # text that agrees most often, over all sketches, is the one that the rest of a sketch is aligned with.
     shared = agreed.groupBy("sketch").agg(F.count("*").alias("texts")).filter("texts > 1")

@@ -108,6 +108,27 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     assert order_minhash.near_duplicate_classes(odd.limit(0)).count() == 0
 
 
+def test_short_near_duplicates_match_brute_force(spark):
+    texts = []
+    for words in range(8, 31):
+        base = _text(1000 + words, words).split()
+        texts += [" ".join(x) for x in (base, [*base[:-1], "changed"], [*base, "added"], ["new", "start", *base[2:]])]
+    texts += [" ".join([*_text(2000, 14).split(), f"number{i}", *["more", "words"][: i % 3]]) for i in range(40)]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [shingles(t) for t in texts]
+    alike = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, j in alike:
+            least[i] = least[j] = min(least[i], least[j])
+    found = {r.doc_id: r.class_id for r in order_minhash.near_duplicate_classes(_plain(spark, texts)).collect()}
+    assert found == dict(enumerate(least))
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in components(links).collect()} == {0}
