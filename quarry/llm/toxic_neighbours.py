@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -34,6 +35,12 @@ NEIGHBOURS = 15
 _FILTER = np.uint64((1 << 20) - 1)
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, so that a word in capitals is the same term; the capitals of ß are SS."""
+    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    return pc.replace_substring(pc.replace_substring(texts, "ß", "ss"), "ς", "σ")
+
+
 def term_hashes(chars: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, term) of every word and of the beginnings of longer words."""
     words = find_words(chars, bounds)
@@ -137,7 +144,7 @@ def _choose_terms(sample: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = batch.column("label").to_numpy()
-            for row, chars, bounds in text_blocks(batch.column("text")):
+            for row, chars, bounds in text_blocks(folded(batch.column("text"))):
                 text, term = term_hashes(chars, bounds)
                 pairs = np.unique(np.stack([term, text.astype(np.uint64)]), axis=1)
                 terms, which = np.unique(pairs[0], return_inverse=True)
@@ -167,7 +174,7 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
         counts = np.zeros(len(vocabulary.terms) + 1, np.int64)  # the last entry counts documents
         for batch in batches:
             counts[-1] += batch.num_rows
-            for _, chars, bounds in text_blocks(batch.column(text_col)):
+            for _, chars, bounds in text_blocks(folded(batch.column(text_col))):
                 counts[:-1] += np.bincount(vocabulary.count(chars, bounds)[1], minlength=len(vocabulary.terms))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "documents"])
 
@@ -177,7 +184,7 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, chars, bounds in text_blocks(batch.column("text")):
+            for row, chars, bounds in text_blocks(folded(batch.column("text"))):
                 text, term, weight = _weigh(*vocabulary.count(chars, bounds), rarity)
                 ends = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
                 part = batch.slice(row, len(bounds) - 1)
@@ -208,7 +215,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = np.full(batch.num_rows, shared.value.usual), [[]] * batch.num_rows
-            for row, chars, bounds in text_blocks(batch.column(text_col)):
+            for row, chars, bounds in text_blocks(folded(batch.column(text_col))):
                 text, term, weight = shared.value.vectors(chars, bounds)
                 with_terms, start = np.unique(text, return_index=True)
                 for i, (j, k) in zip(with_terms, pairwise([*start, len(text)]), strict=True):

@@ -249,6 +249,15 @@ def test_models_score_odd_rows(spark, odd):
     assert codeword_language.identify_language(odd, languages).filter("lang_pred = 'und'").count() == 4
 
 
+def test_toxic_terms_are_known_in_capitals(spark):
+    words = ["vile", "scheußlich", "dégoûtant"]
+    sample = [(i, i % 2, 1.0, f"{_text(i, 20)} " + f"{words[i // 2 % 3]} " * (i % 2)) for i in range(240)]
+    sample = spark.createDataFrame(sample, "doc_id long, label int, share double, text string")
+    model = toxic_neighbours.fit_toxicity(sample, sample)
+    scored = toxic_neighbours.score_toxicity(_plain(spark, ["VILE VILE", "SCHEUSSLICH", "DÉGOÛTANT"]), model)
+    assert scored.filter("score > 0.9").count() == 3
+
+
 @pytest.mark.parametrize("job, truth, least", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, data_root, job, truth, least):
     folder = f"{data_root}/sf0.1"
