@@ -1,11 +1,15 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are words and word beginnings that occur clearly more often in toxic
-examples. Their document frequencies come from every document. The examples'
-weighted terms form an inverted index whose postings are cut into blocks of
-``BLOCK`` examples with the greatest weight of each term in each block. A text
-looks at blocks in the order of the best score they could hold and stops when
-no block left can beat its nearest examples, so the result is exact.
+Terms are all words of the examples and the beginnings of longer ones. Their
+document frequencies come from every document. A term weighs more the more its
+share of toxic examples differs from its share of others; without that, texts on
+one subject are nearest, toxic or not. No term weighs nothing.
+
+The examples' weighted terms form an inverted index. Terms of few examples have
+postings; the others have a row of weights, cut into blocks of ``BLOCK``
+examples with the greatest weight in each. A text adds up the postings of its
+rare terms, looks at the blocks with the best score they could hold, and leaves
+out those that cannot beat its nearest examples, so the result is exact.
 
 The index is built from a bounded labelled sample and sent to every task; its
 size does not grow with the documents.
@@ -27,10 +31,10 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from quarry.llm.text_arrays import find_words, text_blocks
 
 PER_LABEL = 2000
-MOST_TERMS = 4096
 BEGINNINGS = (5, 6, 7, 8)
-LEAST_DISTANCE = 6  # of a term's two shares, in standard deviations
 BLOCK = 64
+FIRST_BLOCKS = 4
+COMMON = 32  # a term in more than one of so many examples has a row of weights
 NEIGHBOURS = 15
 _FILTER = np.uint64((1 << 20) - 1)
 
@@ -74,40 +78,48 @@ class Vocabulary:
 
 @dataclass
 class BlockMaxIndex:
-    """Postings of each term, by example, with the greatest weight per block of examples."""
+    """Weights of each term by example: postings of rare terms, blocks with their greatest weight of common ones."""
 
-    weights: list[tuple[np.ndarray, np.ndarray]]
-    cuts: np.ndarray
+    starts: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
+    row: np.ndarray
+    rows: np.ndarray
     greatest: np.ndarray
 
     @staticmethod
     def build(example: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int) -> BlockMaxIndex:
         blocks = int(example.max(initial=0)) // BLOCK + 1
+        common = np.bincount(term, minlength=terms) > blocks * BLOCK / COMMON
+        row = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        rows = np.zeros((int(common.sum()), blocks * BLOCK), np.float32)
+        often = common[term]
+        rows[row[term[often]], example[often]] = weight[often]
+        rows = rows.reshape(len(rows), blocks, BLOCK)
+        example, term, weight = example[~often], term[~often], weight[~often]
         order = np.lexsort((example, term))
-        example, term, weight = example[order], term[order], weight[order]
-        spans = np.searchsorted(term, np.arange(terms + 1))
-        postings = [(example[i:j], weight[i:j]) for i, j in zip(spans, spans[1:], strict=False)]
-        cuts = np.array([np.searchsorted(p[0], np.arange(blocks + 1) * BLOCK) for p in postings]).reshape(terms, blocks + 1)
-        greatest = np.zeros((terms, blocks), np.float32)
-        np.maximum.at(greatest, (term, example // BLOCK), weight)
-        return BlockMaxIndex(postings, cuts, greatest)
+        starts = np.searchsorted(term[order], np.arange(terms + 1))
+        return BlockMaxIndex(starts, example[order].astype(np.int32), weight[order].astype(np.float32), row, rows, rows.max(axis=2))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples of greatest cosine above 0, best first; ties go to the lower example."""
-        best_possible = weights @ self.greatest[terms]
+        blocks = self.greatest.shape[1]
+        start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        scores = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), blocks * BLOCK).reshape(blocks, BLOCK)
+        common = self.row[terms] >= 0
+        rows, of_rows = self.row[terms[common]], weights[common].astype(np.float32)
+        best_possible = scores.max(axis=1) + of_rows @ self.greatest[rows]
+        order = np.argsort(-best_possible, kind="stable")
         found = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-best_possible, kind="stable"):
-            if best_possible[block] <= 0 or (len(found[0]) == count and best_possible[block] < found[1][-1] - 1e-6):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                example, of_term = self.weights[term]
-                part = slice(self.cuts[term, block], self.cuts[term, block + 1])
-                scores[example[part] - block * BLOCK] += weight * of_term[part]
-            hit = np.flatnonzero(scores > 0)
-            examples, values = np.r_[found[0], hit + block * BLOCK], np.r_[found[1], scores[hit]]
-            order = np.lexsort((examples, -values))[:count]
-            found = examples[order], values[order]
+        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = found[1][-1] - 1e-5 if len(found[0]) == count else 0
+            some = some[(best_possible[some] > 0) & (best_possible[some] >= least)]
+            full = scores[some] + np.tensordot(of_rows, self.rows[rows[:, None], some], 1)
+            block, place = np.nonzero(full > max(least, 0))
+            examples, values = np.r_[found[0], some[block] * BLOCK + place], np.r_[found[1], full[block, place]]
+            best = np.lexsort((examples, -values))[:count]
+            found = examples[best], values[best]
         return found
 
 
@@ -138,8 +150,8 @@ def _weigh(text: np.ndarray, term: np.ndarray, times: np.ndarray, rarity: np.nda
     return text, term, weight / norm[text] if len(text) else weight
 
 
-def _choose_terms(sample: DataFrame) -> np.ndarray:
-    """Terms that toxic examples hold significantly and several times more often than others."""
+def _weighted_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of the examples, in order, and how much each one tells about their labels."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,17 +170,17 @@ def _choose_terms(sample: DataFrame) -> np.ndarray:
     toxic, other = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     found = sample.select("label", "text").mapInArrow(tally, "term long, toxic long, other long")
     found = found.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    in_toxic, in_other = F.col("toxic") / toxic, F.col("other") / other
-    both = (F.col("toxic") + F.col("other")) / (toxic + other)
-    distance = (in_toxic - in_other) / F.sqrt(both * (1 - both) * (1 / toxic + 1 / other) + 1e-12)
-    chosen = found.withColumn("distance", distance).filter((F.col("distance") > LEAST_DISTANCE) & (in_toxic > 4 * in_other))
-    rows = chosen.orderBy(F.desc("distance"), "term").limit(MOST_TERMS).select("term").toArrow()
-    return rows["term"].to_numpy().view(np.uint64)
+    rows = found.toArrow()
+    in_toxic, in_other = (rows["toxic"].to_numpy() + 0.5) / (toxic + 1), (rows["other"].to_numpy() + 0.5) / (other + 1)
+    terms = rows["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], (0.05 + np.log(in_toxic / in_other) ** 2)[order]
 
 
 def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on a bounded labelled sample (id, label 0 or 1, share, text); term frequencies come from all of ``docs``."""
-    vocabulary = Vocabulary(_choose_terms(sample))
+    terms, telling = _weighted_terms(sample)
+    vocabulary = Vocabulary(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary.terms) + 1, np.int64)  # the last entry counts documents
@@ -176,11 +188,14 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
             counts[-1] += batch.num_rows
             for _, chars, bounds in text_blocks(folded(batch.column(text_col))):
                 counts[:-1] += np.bincount(vocabulary.count(chars, bounds)[1], minlength=len(vocabulary.terms))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "documents"])
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["term", "documents"])
 
     everywhere = docs.select(text_col).mapInArrow(frequencies, "term long, documents long")
-    everywhere = everywhere.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow().sort_by("term")["documents"].to_numpy()
-    rarity = np.log((1 + everywhere[-1]) / (1 + everywhere[:-1])) + 1
+    found = everywhere.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    counts = np.zeros(len(terms) + 1, np.int64)
+    counts[found["term"].to_numpy()] = found["documents"].to_numpy()
+    rarity = (np.log((1 + counts[-1]) / (1 + np.minimum(counts[:-1], counts[-1]))) + 1) * telling
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,9 +209,9 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
     plain = sample.select(F.col(id_col).cast("long").alias("id"), F.col("label").cast("int"), "share", "text")
     made = plain.mapInArrow(rows, "id long, label int, share double, terms array<long>, weights array<double>").toArrow().sort_by("id").combine_chunks()
     labels, shares = made["label"].to_numpy().astype(float), made["share"].to_numpy()
-    sizes = np.array([len(x) for x in made["terms"].to_pylist()], np.int64)
-    flat = [np.concatenate([np.asarray(x, float) for x in made[c].to_pylist()] or [np.zeros(0)]) for c in ("terms", "weights")]
-    index = BlockMaxIndex.build(np.repeat(np.arange(len(sizes)), sizes), flat[0].astype(np.int64), flat[1], len(vocabulary.terms))
+    sizes = pc.list_value_length(made["terms"]).to_numpy().astype(np.int64)
+    flat = [pc.list_flatten(made[c]).to_numpy() for c in ("terms", "weights")]
+    index = BlockMaxIndex.build(np.repeat(np.arange(len(sizes)), sizes), flat[0], flat[1], len(terms))
     none = sizes == 0
     usual = float(shares[none] @ labels[none] / shares[none].sum()) if none.any() else 0.0
     return ToxicityModel(vocabulary, rarity, index, made["id"].to_numpy(), labels, shares, usual)
@@ -205,7 +220,7 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples, best first.
 
-    A text without a chosen term, an empty or NULL one too, has no evidence; its
+    A text without a term of any example, an empty or NULL one too, has no evidence; its
     score is the share of toxic documents among examples without one. Other
     columns stay, but for earlier ones of these names.
     """

@@ -242,7 +242,9 @@ def test_models_score_odd_rows(spark, odd):
     sample = spark.createDataFrame([(i, i % 2, 1.0, f"{_text(i, 20)} " + "vile " * (i % 2)) for i in range(60)], "doc_id long, label int, share double, text string")
     model = toxic_neighbours.fit_toxicity(odd, sample)
     scored = toxic_neighbours.score_toxicity(odd, model)
-    assert scored.count() == odd.count() and scored.filter("score < 0.5 and size(evidence) = 0").count() == odd.count()
+    assert scored.count() == odd.count() and scored.filter("score < 0.5").count() == odd.count()
+    known = {word for row in sample.collect() for word in row.text.split()}
+    assert all(bool(row.evidence) == bool(known & set((row.text or "").split())) for row in scored.collect())
     assert toxic_neighbours.score_toxicity(sample.filter("label = 1"), model).filter("score > 0.9").count() == 30
     assert neighbour_quality.score_quality(odd, neighbour_quality.fit_neighbours(sample)).filter("score between 0 and 1").count() == odd.count()
     languages = codeword_language.fit_languages(sample.withColumn("label", F.col("label").cast("string")))
@@ -258,6 +260,15 @@ def test_toxic_terms_are_known_in_capitals(spark):
     assert scored.filter("score > 0.9").count() == 3
 
 
+def test_toxic_terms_of_few_examples_count(spark):
+    common = [(i, i % 2, 1.0, f"{_text(i, 20)} " + "vile " * (i % 2)) for i in range(600)]
+    rare = [(1000 + i, 1, 1.0, f"{_text(1000 + i, 5)} " + "gemein " * 3) for i in range(3)]
+    sample = spark.createDataFrame(common + rare, "doc_id long, label int, share double, text string")
+    model = toxic_neighbours.fit_toxicity(sample, sample)
+    found = toxic_neighbours.score_toxicity(_plain(spark, ["gemein gemein"]), model).first()
+    assert found.score > 0.9 and set(found.evidence) == {1000, 1001, 1002}
+
+
 @pytest.mark.parametrize("job, truth, least", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, data_root, job, truth, least):
     folder = f"{data_root}/sf0.1"
