@@ -34,8 +34,9 @@ def cut_repeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and sample documents until each source has its share."""
-    return mixed_documents(docs, jobs.SOURCE_WEIGHTS)
+    """Repeat and sample documents, good ones more often, until each source has its share."""
+    rated = jobs.quality_scored(spark, docs.select("doc_id", "text", "source"), folder)
+    return mixed_documents(docs, jobs.SOURCE_WEIGHTS, rated=rated, quality=jobs.mix_weight())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

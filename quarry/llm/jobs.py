@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import toxic_neighbours
@@ -92,9 +92,15 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mix_weight() -> Column:
+    """A scored document's weight among those of its source: its quality score, 0.01 at least."""
+    return F.greatest(F.lit(0.01), F.col("score"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a weighted mix of its source takes."""
-    return mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words of each document a weighted mix of its source takes, good documents more often."""
+    docs = quality_scored(spark, _table(spark, folder, "documents").select("doc_id", "text", "source"), folder)
+    return mix_sources(docs, SOURCE_WEIGHTS, quality=mix_weight()).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

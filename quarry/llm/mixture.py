@@ -73,14 +73,17 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most_epochs: float = 2.0) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: list[float], share: float = 1.5, most_epochs: float = 2.0, rated: DataFrame | None = None, quality: Column | None = None
+) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``.
 
     ``docs`` has doc_id, text, source and n_chars. A document taken in part
     appears once more with its first words, joined by spaces. Repeated rows
-    count as one document with the words of all of them.
+    count as one document with the words of all of them. ``rated`` has the same
+    rows with the columns that ``quality`` needs, where ``docs`` lacks them.
     """
-    taken = mix_sources(docs, weights, share, most_epochs).filter("taken > 0")
+    taken = mix_sources(docs if rated is None else rated, weights, share, most_epochs, quality=quality).filter("taken > 0")
     taken = taken.groupBy(F.col("doc_id").alias("_id"), F.col("text_digest").alias("_digest")).agg(F.min("size").alias("_size"), F.sum("taken").alias("_taken"))
     keyed = docs.withColumn("_same", F.md5("text"))
     one = Window.partitionBy("doc_id", "_same").orderBy(F.lit(1))

@@ -204,6 +204,18 @@ def test_mix_meets_targets_and_never_doubles_more(spark, odd):
     assert mixed.select(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] == rows.taken.sum()
 
 
+def test_mix_prefers_good_documents(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    mixes = [jobs.source_mix(spark, folder), mixture.mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), jobs.SOURCE_WEIGHTS)]
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").dropna()
+    gaps = []
+    for mix in mixes:
+        times = mix.filter("size > 0 and target < 2 * source_size").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("taken") / F.col("size")))
+        times = dict(times.collect())
+        gaps.append(times[1] - times[0])
+    assert gaps[0] > 0.2 + max(gaps[1], 0), gaps
+
+
 def test_repeated_passages_survive_insertions_and_keep_their_first_place(spark, odd):
     passage = _text(50, 60)
     texts = [_text(51, 80), _text(52, 17) + " " + passage + " " + _text(53, 40), "new start " + passage + " " + _text(54, 33), _text(55, 90)]
