@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import toxic_neighbours
+from quarry.llm.byte_pairs import decode_ids, encode_texts
 from quarry.llm.chunk_dedup import repeated_passages
 from quarry.llm.codeword_language import PER_LANGUAGE, fit_languages, identify_language
 from quarry.llm.differencing import balanced_shards
@@ -21,8 +22,10 @@ from quarry.llm.mixture import mix_sources
 from quarry.llm.neighbour_quality import PER_LABEL, fit_neighbours, score_quality
 from quarry.llm.order_minhash import near_duplicate_classes
 from quarry.llm.packing import pack
+from quarry.llm.ranked_search import search
 from quarry.llm.samples import fold, labelled_sample
 from quarry.llm.toxic_neighbours import fit_toxicity, score_toxicity
+from quarry.llm.whitening import whiten
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
@@ -115,3 +118,26 @@ def default_tokenizer() -> str:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages, of 20 words at least, that an earlier document holds too."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Byte-pair token ids of every document and the bytes they decode to, as digests.
+
+    ``ranks`` is the vocabulary's rank file, by default one in ``TOKENIZER_DIR``.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return decode_ids(encoded.select("doc_id", "ids"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, scaled to unit variance."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that the corpus gives away."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

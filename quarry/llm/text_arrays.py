@@ -65,8 +65,9 @@ class Words:
         return mix(self._sums[np.minimum(self.start + length, self.end)] - self._sums[self.start])
 
 
-def find_words(chars: np.ndarray, bounds: np.ndarray) -> Words:
-    inside = ~_SPACE[chars]
+def find_words(chars: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of a run of texts; ``gaps`` says which of the 256 byte values lie between words."""
+    inside = ~gaps[chars]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
