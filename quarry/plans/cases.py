@@ -123,6 +123,23 @@ def cases_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly.select("location", "week_start", "reports", "week_cases", running.alias("cumulative_cases"))
 
 
+def cases_weekly_incidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New cases of the last seven calendar days per 100,000 people, for each location code and report day.
+
+    Reports of one code and day with equal cases count once. Days without a
+    report add nothing. The population is the highest reported for the code;
+    without one above 0 there is no incidence.
+    """
+    daily = dated_cases(spark, base_dir).groupBy("iso_code", "report_day").agg(
+        F.sum_distinct("new_cases").alias("day_cases"), F.max("population").alias("population")
+    )
+    week = Window.partitionBy("iso_code").orderBy(F.unix_date("report_day")).rangeBetween(-6, Window.currentRow)
+    people = F.max("population").over(Window.partitionBy("iso_code"))
+    weekly = daily.select("iso_code", "report_day", "day_cases", F.sum("day_cases").over(week).alias("week_cases"), people.alias("people"))
+    incidence = F.when(F.col("people") > 0, F.col("week_cases") * 100_000 / F.col("people"))
+    return weekly.select("iso_code", "report_day", "day_cases", "week_cases", incidence.alias("incidence"))
+
+
 def location_summary(cases: DataFrame) -> DataFrame:
     """One row per location: reports, total cases, latest day and reports with no day."""
     dated = with_report_day(cases)
@@ -236,3 +253,15 @@ SELECT location, week_start, reports, week_cases,
        SUM(week_cases) OVER (PARTITION BY location ORDER BY week_start) AS cumulative_cases
 FROM w
 """
+
+CASES_WEEKLY_INCIDENCE_SQL = f"""
+WITH r AS (SELECT DISTINCT iso_code, report_day, new_cases FROM {_DATED}),
+p AS (SELECT iso_code, MAX(population) AS people FROM {_DATED} GROUP BY iso_code),
+day AS (SELECT iso_code, report_day, SUM(new_cases) AS day_cases FROM r GROUP BY 1, 2),
+week AS (SELECT a.iso_code, a.report_day, a.day_cases, SUM(b.day_cases) AS week_cases
+         FROM day a JOIN day b ON a.iso_code = b.iso_code AND b.report_day BETWEEN a.report_day - 6 AND a.report_day
+         GROUP BY 1, 2, 3)
+SELECT iso_code, report_day, day_cases, week_cases,
+       CASE WHEN people > 0 THEN week_cases * 100000 / people END AS incidence
+FROM week JOIN p USING (iso_code)
+"""

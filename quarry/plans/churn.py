@@ -24,6 +24,7 @@ from quarry.sources.tables import read_table
 NUMERIC = ["tenure", "MonthlyCharges", "TotalCharges"]
 CATEGORICAL = ["PaymentMethod"]
 LABEL = "ChurnInt"
+CROSS_VALIDATION = "fold int, training_rows long, test_rows long, auc double"
 TERMS = ["intercept", "tenure", "MonthlyCharges", "TotalCharges", "PaymentMethodIndex"]
 
 
@@ -93,6 +94,33 @@ def churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("customerID", F.col(LABEL).alias("label"), "probability", "prediction")
 
 
+def churn_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """AUC of the churn model on customers it was not fitted on, one row per fold.
+
+    A customer's fold comes from the checksum of its id, so copies share one.
+    Each fold is scored by a model fitted on all others. The payment index comes
+    from all complete records. A fold gets no AUC if its customers, or those of
+    the other folds, share one label.
+    """
+    complete = classify.complete_rows(load_customers(spark, base_dir))
+    fold = (F.crc32(F.encode("customerID", "UTF-8")) % folds).cast("int")
+    results = []
+    with cached(complete.withColumn("fold", fold)) as rows:
+        counts = {r["fold"]: r for r in rows.groupBy("fold").agg(F.count("*").alias("all"), F.count_if(F.col(LABEL) == 1).alias("ones")).collect()}
+        if not counts:
+            return spark.createDataFrame([], CROSS_VALIDATION)
+        indexed = classify.category_index("PaymentMethod", "PaymentMethodIndex").fit(rows).transform(rows)
+        for held_out in sorted(counts):
+            others = [r for f, r in counts.items() if f != held_out]
+            training, ones = sum(r["all"] for r in others), sum(r["ones"] for r in others)
+            auc = None
+            if 0 < ones < training and 0 < counts[held_out]["ones"] < counts[held_out]["all"]:
+                model = classify.fit(classify.classifier_pipeline([*NUMERIC, "PaymentMethodIndex"], LABEL), indexed.filter(F.col("fold") != held_out))
+                auc = roc_auc(score(model, indexed.filter(F.col("fold") == held_out)), "probability", LABEL).first()["auc"]
+            results.append((held_out, training, counts[held_out]["all"], auc))
+    return spark.createDataFrame(results, CROSS_VALIDATION)
+
+
 def churn_auc_of_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact AUC of monthly charges as a churn score over complete records."""
     complete = classify.complete_rows(load_customers(spark, base_dir))

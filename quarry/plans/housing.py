@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml.classify import complete_rows
+from quarry.ml.regress import regression_pipeline
 from quarry.operators.profile import column_profile, describe, null_counts
 from quarry.operators.sketches import approx_distinct
+from quarry.session import table_path
+from quarry.sources.catalog import replace_table
 from quarry.sources.tables import read_table
 
+HOUSE_VALUE = "medianHouseValue"
+
 
 def load_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census blocks as stored."""
@@ -63,6 +70,32 @@ def housing_value_by_age_band(spark: SparkSession, base_dir: str, width: int = 1
     )
 
 
+def fit_value_model(complete: DataFrame) -> PipelineModel:
+    """Least-squares model of a block's house value from all its other columns."""
+    features = [c for c in complete.columns if c != HOUSE_VALUE]
+    return regression_pipeline(features, HOUSE_VALUE, "estimated_value").fit(complete)
+
+
+def housing_value_model(
+    spark: SparkSession, base_dir: str, report_table: str = "housing_value_fit", location: str | None = None
+) -> DataFrame:
+    """The housing model job: every complete block with the value that a linear model gives it.
+
+    How well the model fits goes to ``report_table``, which replaces that of an
+    earlier run: complete rows, root mean squared error and R squared.
+    """
+    complete = complete_rows(load_blocks(spark, base_dir))
+    report = "complete_rows long, root_mean_squared_error double, r_squared double"
+    location = location or table_path(spark, report_table)
+    if complete.isEmpty():
+        replace_table(spark.createDataFrame([(0, None, None)], report), report_table, location)
+        return complete.withColumn("estimated_value", F.lit(None).cast("double"))
+    model = fit_value_model(complete)
+    fit = model.stages[-1].summary
+    replace_table(spark.createDataFrame([(fit.numInstances, fit.rootMeanSquaredError, fit.r2)], report), report_table, location)
+    return model.transform(complete).select(*complete.columns, "estimated_value")
+
+
 def housing_block_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The housing exploration job as one report in three sections.
 

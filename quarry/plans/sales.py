@@ -11,7 +11,7 @@ means the previous recorded row of the series, whatever the gap in days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,6 +153,50 @@ def sales_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changed.withColumn("price_change", F.col("price") - F.col("prev_price"))
 
 
+def sales_full_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A row for every calendar day of each series, from its first to its last recorded day.
+
+    Days without a sales row carry the series' last known price. Each recorded
+    row is extended up to the next one, so gaps are filled without a calendar
+    table or a join.
+    """
+    cur = load_series_sales(spark, base_dir)
+    by_day = Window.partitionBy(*SERIES.keys).orderBy("sales_date")
+    known = F.last("price", ignorenulls=True).over(by_day)
+    until = F.coalesce(F.date_sub(F.lead("sales_date").over(by_day), 1), F.col("sales_date"))
+    spans = cur.select(*SALES_KEY, "sales_qty", "price", known.alias("known"), until.alias("until"))
+    days = spans.withColumn("day", F.explode(F.sequence("sales_date", "until")))
+    recorded = F.col("day") == F.col("sales_date")
+    return days.select(
+        "store_code", "product_code", F.col("day").alias("sales_date"), recorded.alias("recorded"),
+        F.when(recorded, F.col("sales_qty")).alias("sales_qty"), F.when(recorded, F.col("price")).otherwise(F.col("known")).alias("price"),
+    )
+
+
+def sales_monthly_scorecard(
+    spark: SparkSession, base_dir: str, quarantine_table: str = "sales_of_unlisted_stores", location: str | None = None
+) -> DataFrame:
+    """Units and revenue per store and month, next to a year earlier and ranked within the region.
+
+    Current rows of stores that the store list lacks are set aside in
+    ``quarantine_table``, which replaces that of an earlier run. Raw rows are
+    split by store before versions are compared, so each is shuffled once.
+    """
+    raw = read_table(spark, base_dir, "store_sales")
+    stores = read_table(spark, base_dir, "stores").select("store_code", "region")
+    unlisted = current_sales(raw.join(stores, "store_code", "left_anti"))
+    replace_table(unlisted, quarantine_table, location or table_path(spark, quarantine_table))
+
+    month = F.trunc("sales_date", "month").alias("month")
+    current = current_sales(raw.join(stores, "store_code", "left_semi"))
+    monthly = current.groupBy("store_code", month).agg(F.sum("sales_qty").alias("total_qty"), F.sum("sales_rev").alias("total_rev"))
+    number = F.year("month") * 12 + F.month("month")
+    year_before = Window.partitionBy("store_code").orderBy(number).rangeBetween(-12, -12)
+    compared = monthly.withColumn("qty_year_before", F.first("total_qty").over(year_before)).join(stores, "store_code")
+    rank = F.rank().over(Window.partitionBy("region", "month").orderBy(F.col("total_qty").desc_nulls_last()))
+    return compared.select("store_code", "month", "region", "total_qty", "total_rev", "qty_year_before", rank.alias("region_rank"))
+
+
 def sales_late_loads(spark: SparkSession, base_dir: str, late_after_days: int = 7) -> DataFrame:
     """Delivery quality per store: raw rows, rows loaded late and versions superseded by newer ones.
 
@@ -494,3 +538,25 @@ FROM k GROUP BY store_code
 DOUBLED_QUANTITIES_SQL = """
 SELECT store_code, product_code, sales_date, loaded_at, sales_qty * 2 AS doubled_qty FROM store_sales
 """
+
+SALES_FULL_CALENDAR_SQL = f"""
+WITH cur AS ({CURRENT_SALES_SQL}),
+span AS (SELECT store_code, product_code, MIN(sales_date) AS lo, MAX(sales_date) AS hi FROM cur GROUP BY 1, 2),
+days AS (SELECT store_code, product_code, CAST(UNNEST(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sales_date FROM span)
+SELECT d.store_code, d.product_code, d.sales_date, c.loaded_at IS NOT NULL AS recorded, c.sales_qty,
+       CASE WHEN c.loaded_at IS NOT NULL THEN c.price
+            ELSE last_value(c.price IGNORE NULLS) OVER (PARTITION BY d.store_code, d.product_code ORDER BY d.sales_date) END AS price
+FROM days d LEFT JOIN cur c USING (store_code, product_code, sales_date)
+"""
+
+SALES_MONTHLY_SCORECARD_SQL = f"""
+WITH cur AS ({CURRENT_SALES_SQL}),
+m AS (SELECT store_code, CAST(date_trunc('month', sales_date) AS DATE) AS month, region,
+             CAST(SUM(sales_qty) AS BIGINT) AS total_qty, SUM(sales_rev) AS total_rev
+      FROM cur JOIN stores USING (store_code) GROUP BY 1, 2, 3)
+SELECT m.store_code, m.month, m.region, m.total_qty, m.total_rev, b.total_qty AS qty_year_before,
+       CAST(rank() OVER (PARTITION BY m.region, m.month ORDER BY m.total_qty DESC NULLS LAST) AS INTEGER) AS region_rank
+FROM m LEFT JOIN m b ON b.store_code = m.store_code AND b.month = CAST(m.month - INTERVAL 1 YEAR AS DATE)
+"""
+
+UNLISTED_STORE_SALES_SQL = f"SELECT * FROM ({CURRENT_SALES_SQL}) WHERE store_code NOT IN (SELECT store_code FROM stores)"

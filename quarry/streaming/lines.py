@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from quarry.functions.text import words, words_with_position
+from quarry.functions.text import split_words, words, words_with_position
 from quarry.operators.merge import KeyedTable
 from quarry.sources.schemas import TEXT_LINES
 
@@ -62,6 +62,19 @@ def running_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return counts.withColumnRenamed("count", "word_count")
 
 
+def hourly_feed_counts(lines: DataFrame) -> DataFrame:
+    """Stateful: lines and words per feed and hour of sending, each line id counted once.
+
+    The state remembers every line id for good, since a copy may arrive at any
+    time later, and holds one row per feed and hour.
+    """
+    once = lines.dropDuplicates(["line_id"])
+    into_hour = F.make_dt_interval(mins=F.minute("sent_at"), secs=F.date_part(F.lit("SECOND"), "sent_at"))
+    return once.groupBy("feed", (F.col("sent_at") - into_hour).alias("sent_hour")).agg(
+        F.count("*").alias("line_count"), F.sum(F.size(split_words("value"))).alias("word_count")
+    )
+
+
 EPOCH_COL = "epoch"
 
 
