@@ -9,7 +9,9 @@ The examples' weighted terms form an inverted index. Terms of few examples have
 postings; the others have a row of weights, cut into blocks of ``BLOCK``
 examples with the greatest weight in each. A text adds up the postings of its
 rare terms, looks at the blocks with the best score they could hold, and leaves
-out those that cannot beat its nearest examples, so the result is exact.
+out those that cannot beat its nearest examples, so the result is exact. Many
+texts go through the index together. Votes become scores by a curve fitted to
+the examples, each judged by the others.
 
 The index is built from a bounded labelled sample and sent to every task; its
 size does not grow with the documents.
@@ -17,9 +19,9 @@ size does not grow with the documents.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ PER_LABEL = 2000
 BEGINNINGS = (5, 6, 7, 8)
 BLOCK = 64
 FIRST_BLOCKS = 4
-COMMON = 32  # a term in more than one of so many examples has a row of weights
+TEXTS = 256  # texts compared at a time
+COMMON = 16  # a term in more than one of so many examples has a row of weights
 NEIGHBOURS = 15
 _FILTER = np.uint64((1 << 20) - 1)
 
@@ -84,8 +87,8 @@ class BlockMaxIndex:
     example: np.ndarray
     weight: np.ndarray
     row: np.ndarray
-    rows: np.ndarray
-    greatest: np.ndarray
+    blocks: np.ndarray  # (block, common term, example in the block)
+    greatest: np.ndarray  # (common term, block)
 
     @staticmethod
     def build(example: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int) -> BlockMaxIndex:
@@ -99,28 +102,51 @@ class BlockMaxIndex:
         example, term, weight = example[~often], term[~often], weight[~often]
         order = np.lexsort((example, term))
         starts = np.searchsorted(term[order], np.arange(terms + 1))
-        return BlockMaxIndex(starts, example[order].astype(np.int32), weight[order].astype(np.float32), row, rows, rows.max(axis=2))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` examples of greatest cosine above 0, best first; ties go to the lower example."""
-        blocks = self.greatest.shape[1]
-        start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        return BlockMaxIndex(
+            starts, example[order].astype(np.int32), weight[order].astype(np.float32), row,
+            np.ascontiguousarray(rows.transpose(1, 0, 2)), np.ascontiguousarray(rows.max(axis=2)),
+        )
+
+    def nearest(self, texts: int, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` examples of greatest cosine for each of ``texts`` texts, best first; ties go to the lower example.
+
+        Terms and weights belong to the texts that ``text`` numbers. Where fewer
+        examples share a term, the rest have cosine 0.
+        """
+        blocks = len(self.blocks)
+        start, size = self.starts[term], self.starts[term + 1] - self.starts[term]
         at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-        scores = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), blocks * BLOCK).reshape(blocks, BLOCK)
-        common = self.row[terms] >= 0
-        rows, of_rows = self.row[terms[common]], weights[common].astype(np.float32)
-        best_possible = scores.max(axis=1) + of_rows @ self.greatest[rows]
-        order = np.argsort(-best_possible, kind="stable")
-        found = np.zeros(0, np.int64), np.zeros(0)
-        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            least = found[1][-1] - 1e-5 if len(found[0]) == count else 0
-            some = some[(best_possible[some] > 0) & (best_possible[some] >= least)]
-            full = scores[some] + np.tensordot(of_rows, self.rows[rows[:, None], some], 1)
-            block, place = np.nonzero(full > max(least, 0))
-            examples, values = np.r_[found[0], some[block] * BLOCK + place], np.r_[found[1], full[block, place]]
-            best = np.lexsort((examples, -values))[:count]
-            found = examples[best], values[best]
-        return found
+        place = np.repeat(text * blocks * BLOCK, size) + self.example[at]
+        scores = np.bincount(place, self.weight[at] * np.repeat(weight, size), texts * blocks * BLOCK)
+        scores = scores.astype(np.float32).reshape(texts, blocks, BLOCK)
+        often = self.row[term] >= 0
+        shared = np.zeros((texts, self.blocks.shape[1]), np.float32)
+        shared[text[often], self.row[term[often]]] = weight[often]
+        most = scores.max(axis=2) + shared @ self.greatest
+        full = np.zeros_like(scores)
+        first = np.zeros((texts, blocks), bool)
+        np.put_along_axis(first, np.argpartition(-most, min(FIRST_BLOCKS, blocks) - 1, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+
+        def complete(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                some = np.flatnonzero(wanted[:, block])
+                full[some, block] = scores[some, block] + shared[some] @ self.blocks[block]
+
+        complete(first & (most > 0))
+        if FIRST_BLOCKS < blocks:
+            found = full[first].reshape(texts, -1)
+            least = -np.partition(-found, count - 1, axis=1)[:, count - 1] if count <= found.shape[1] else np.zeros(texts)
+            # Rounding may put a bound a little below the true value.
+            complete(~first & (most > 0) & (most >= least[:, None] - 1e-5))
+        full = full.reshape(texts, -1)
+        count = min(count, full.shape[1])
+        least = -np.partition(-full, count - 1, axis=1)[:, count - 1 : count]
+        near, cosine = np.zeros((texts, count), np.int64), np.zeros((texts, count))
+        for i, candidates in enumerate((full >= least) & (full > 0)):
+            examples = np.flatnonzero(candidates)
+            best = examples[np.argsort(-full[i, examples], kind="stable")[:count]]
+            near[i, : len(best)], cosine[i, : len(best)] = best, full[i, best]
+        return near, cosine
 
 
 @dataclass
@@ -132,16 +158,46 @@ class ToxicityModel:
     labels: np.ndarray
     shares: np.ndarray
     usual: float
+    slope: float = 1.0
+    offset: float = 0.0
 
     def vectors(self, chars: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return _weigh(*self.vocabulary.count(chars, bounds), self.rarity)
 
-    def judge(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """Share of toxic examples among the nearest, by cosine, and which examples they are."""
-        near, cosine = self.index.nearest(terms, weights)
+    def votes(self, near: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+        """Share of toxic examples among the nearest, by cosine."""
         votes = cosine * self.shares[near]
         doubt = 0.05  # the usual share counts as one weak vote
-        return float((votes @ self.labels[near] + doubt * self.usual) / (votes.sum() + doubt)), self.ids[near]
+        return ((votes * self.labels[near]).sum(axis=1) + doubt * self.usual) / (votes.sum(axis=1) + doubt)
+
+    def calibrate(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        """Fit scores to the rate of toxic examples: each example is judged by the others."""
+        parts = [np.zeros(0)]
+        for start in range(0, len(self.labels), TEXTS):
+            some = slice(*np.searchsorted(text, [start, start + TEXTS]))
+            texts = min(TEXTS, len(self.labels) - start)
+            near, cosine = self.index.nearest(texts, text[some] - start, term[some], weight[some], NEIGHBOURS + 1)
+            cosine[near == start + np.arange(texts)[:, None]] = 0
+            parts.append(self.votes(near, cosine))
+        votes = _log_odds(np.concatenate(parts))
+        inputs, fitted = np.stack([votes, np.ones_like(votes)], axis=1), np.array([self.slope, self.offset])
+        for _ in range(30):  # Newton's method, held near the plain votes by a weak penalty
+            rate = 1 / (1 + np.exp(-inputs @ fitted))
+            slope = inputs.T @ (self.shares * (rate - self.labels)) + (fitted - [1, 0])
+            fitted = fitted - np.linalg.solve((inputs.T * (self.shares * rate * (1 - rate))) @ inputs + np.eye(2), slope)
+        self.slope, self.offset = max(float(fitted[0]), 0.1), float(fitted[1])
+
+    def judge(self, texts: int, text: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Score of each text, and which examples are nearest to it."""
+        near, cosine = self.index.nearest(texts, text, term, weight)
+        scores = 1 / (1 + np.exp(-self.slope * _log_odds(self.votes(near, cosine)) - self.offset))
+        alike = cosine > 0
+        return np.where(alike.any(axis=1), scores, self.usual), [self.ids[n[a]] for n, a in zip(near, alike, strict=True)]
+
+
+def _log_odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 0.001, 0.999)
+    return np.log(share / (1 - share))
 
 
 def _weigh(text: np.ndarray, term: np.ndarray, times: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,8 +233,11 @@ def _weighted_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return terms[order], (0.05 + np.log(in_toxic / in_other) ** 2)[order]
 
 
-def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit on a bounded labelled sample (id, label 0 or 1, share, text); term frequencies come from all of ``docs``."""
+def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel | None:
+    """Fit on a bounded labelled sample (id, label 0 or 1, share, text); term frequencies come from all of ``docs``.
+
+    None if the sample is empty.
+    """
     terms, telling = _weighted_terms(sample)
     vocabulary = Vocabulary(terms)
 
@@ -203,38 +262,68 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
                 text, term, weight = _weigh(*vocabulary.count(chars, bounds), rarity)
                 ends = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
                 part = batch.slice(row, len(bounds) - 1)
-                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (term, weight)]
+                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (term.astype(np.int32), weight.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *lists], names=["id", "label", "share", "terms", "weights"])
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if parts:
+            model = _build(pa.Table.from_batches(parts).sort_by("id").combine_chunks(), vocabulary, rarity, counts)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
     plain = sample.select(F.col(id_col).cast("long").alias("id"), F.col("label").cast("int"), "share", "text")
-    made = plain.mapInArrow(rows, "id long, label int, share double, terms array<long>, weights array<double>").toArrow().sort_by("id").combine_chunks()
-    labels, shares = made["label"].to_numpy().astype(float), made["share"].to_numpy()
-    sizes = pc.list_value_length(made["terms"]).to_numpy().astype(np.int64)
-    flat = [pc.list_flatten(made[c]).to_numpy() for c in ("terms", "weights")]
-    index = BlockMaxIndex.build(np.repeat(np.arange(len(sizes)), sizes), flat[0], flat[1], len(terms))
+    weighed = plain.mapInArrow(rows, "id long, label int, share double, terms array<int>, weights array<float>")
+    # The sample is bounded, so one task can index it; the driver gets the finished model only.
+    made = weighed.repartition(1).mapInArrow(index, "model binary").collect()
+    return pickle.loads(made[0]["model"]) if made else None
+
+
+def _build(examples: pa.Table, vocabulary: Vocabulary, rarity: np.ndarray, documents: np.ndarray) -> ToxicityModel:
+    """Index the examples' terms and calibrate the votes; ``documents`` counts those that hold each term."""
+
+    def frequent(terms: pa.ListScalar) -> list[int]:
+        """The three terms of an example that most documents hold: texts in one language agree on them."""
+        known = terms.values.to_numpy()
+        return known[np.argsort(-documents[known], kind="stable")[:3]].tolist()
+
+    # Blocks of like examples have lower bounds for all other texts.
+    alike = [frequent(terms) for terms in examples["terms"]]
+    examples = examples.take(pa.array(sorted(range(len(examples)), key=alike.__getitem__), pa.int64())).combine_chunks()
+    labels, shares = examples["label"].to_numpy().astype(float), examples["share"].to_numpy()
+    sizes = pc.list_value_length(examples["terms"]).to_numpy().astype(np.int64)
+    example = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    flat = [pc.list_flatten(examples[c]).to_numpy() for c in ("terms", "weights")]
+    index = BlockMaxIndex.build(example, *flat, len(vocabulary.terms))
     none = sizes == 0
     usual = float(shares[none] @ labels[none] / shares[none].sum()) if none.any() else 0.0
-    return ToxicityModel(vocabulary, rarity, index, made["id"].to_numpy(), labels, shares, usual)
+    model = ToxicityModel(vocabulary, rarity, index, examples["id"].to_numpy(), labels, shares, usual)
+    model.calibrate(example, *flat)
+    return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples, best first.
 
     A text without a term of any example, an empty or NULL one too, has no evidence; its
     score is the share of toxic documents among examples without one. Other
-    columns stay, but for earlier ones of these names.
+    columns stay, but for earlier ones of these names. Without a model only an
+    empty table can be scored.
     """
     docs = docs.drop("score", "evidence")
+    if model is None and not docs.isEmpty():
+        raise ValueError("no labelled document to learn from")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = np.full(batch.num_rows, shared.value.usual), [[]] * batch.num_rows
-            for row, chars, bounds in text_blocks(folded(batch.column(text_col))):
-                text, term, weight = shared.value.vectors(chars, bounds)
-                with_terms, start = np.unique(text, return_index=True)
-                for i, (j, k) in zip(with_terms, pairwise([*start, len(text)]), strict=True):
-                    scores[row + i], evidence[row + i] = shared.value.judge(term[j:k], weight[j:k])
+            scores, evidence = [np.zeros(0)], []
+            for _, chars, bounds in text_blocks(folded(batch.column(text_col))):
+                for first in range(0, len(bounds) - 1, TEXTS):
+                    ends = bounds[first : first + TEXTS + 1]
+                    found = shared.value.judge(len(ends) - 1, *shared.value.vectors(chars[ends[0] : ends[-1]], ends - ends[0]))
+                    scores.append(found[0])
+                    evidence += found[1]
+            scores = np.concatenate(scores)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], names=[*batch.schema.names, "score", "evidence"]
             )
