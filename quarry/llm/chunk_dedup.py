@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.llm.staging import staged, with_row
 from quarry.llm.text_arrays import find_words, mix, text_blocks
 
 GEAR_WORDS = 3
@@ -109,11 +109,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A document that consists of repeated passages keeps an empty text.
     """
     passages = repeated_passages(docs, id_col, text_col, least_words)
-    cuts = passages.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    text_hash = F.hash(F.coalesce(F.col(text_col), F.lit("")))
-    joined = docs.withColumn("_same", text_hash).join(cuts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_same") == F.col("_hash")), "left")
-    froms = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
-    tos = F.concat(F.col("_cuts.start"), F.array(F.length(text_col)))
-    kept = F.zip_with(froms, tos, lambda a, b: F.substring(F.col(text_col), a + 1, b - a))
-    text = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(F.trim(F.array_join(kept, "")))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    cuts = passages.groupBy(F.col(id_col).alias("of"), F.col("text_hash").alias("same")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    keyed = with_row(docs, id=F.col(id_col), text=F.col(text_col), hash=F.hash(F.coalesce(F.col(text_col), F.lit(""))))
+    joined = keyed.join(cuts, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("same")), "left")
+    froms = F.concat(F.array(F.lit(0)), F.col("cuts.end"))
+    tos = F.concat(F.col("cuts.start"), F.array(F.length("text")))
+    kept = F.zip_with(froms, tos, lambda a, b: F.substring(F.col("text"), a + 1, b - a))
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.trim(F.array_join(kept, "")))
+    return joined.withColumn("cut", text).select(*[F.col("cut").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -63,8 +63,8 @@ class LanguageModel:
         return best, odds.max(axis=1), np.sort(odds, axis=1)[:, -2] if odds.shape[1] > 1 else np.zeros(len(odds))
 
 
-def fit_languages(sample: DataFrame) -> LanguageModel:
-    """Fit on a bounded sample (label: the language, text); see ``labelled_sample``."""
+def fit_languages(sample: DataFrame) -> LanguageModel | None:
+    """Fit on a bounded sample (label: the language, text); see ``labelled_sample``. None if it is empty."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +75,7 @@ def fit_languages(sample: DataFrame) -> LanguageModel:
 
     made = sample.select("label", "text").mapInArrow(rows, "label string, features binary").toArrow()
     if not made.num_rows:
-        raise ValueError("no document with a language to learn from")
+        return None
     inputs = np.frombuffer(b"".join(made["features"].to_pylist()), np.float32).reshape(made.num_rows, -1)
     names, label = np.unique(made["label"].to_pylist(), return_inverse=True)
     codes = codewords(len(names))
@@ -93,12 +93,15 @@ def fit_languages(sample: DataFrame) -> LanguageModel:
     return LanguageModel(names.tolist(), codes, weights, trust / max(trust.max(), 1e-9))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (its probability, 0 to 1) and ``ambiguous``.
 
     A NULL text and a text without a letter get ``und``, score 0, and are
     flagged as ambiguous. Other columns stay, but for earlier ones of these names.
+    Without a model only an empty table can be scored.
     """
+    if model is None and not docs.isEmpty():
+        raise ValueError("no document with a language to learn from")
     docs = docs.drop("lang_pred", "score", "ambiguous")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -24,6 +24,7 @@ from quarry.llm.order_minhash import near_duplicate_classes
 from quarry.llm.packing import pack
 from quarry.llm.ranked_search import search
 from quarry.llm.samples import fold, labelled_sample
+from quarry.llm.staging import staged
 from quarry.llm.toxic_neighbours import fit_toxicity, score_toxicity
 from quarry.llm.whitening import whiten
 
@@ -67,12 +68,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of every document, learned from two thirds of the labelled documents."""
+    """Toxicity score of every document, learned from two thirds of the labelled documents, with the nearest of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").filter(fold("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity(docs, labelled_sample(docs, labels, toxic_neighbours.PER_LABEL))
+    model = fit_toxicity(docs, staged(labelled_sample(docs, labels, toxic_neighbours.PER_LABEL), "labelled"))
     return score_toxicity(docs, model).select(
-        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence"
     )
 
 

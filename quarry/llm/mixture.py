@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import running_total, staged
+from quarry.llm.staging import running_total, staged, with_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -84,14 +84,16 @@ def mixed_documents(
     rows with the columns that ``quality`` needs, where ``docs`` lacks them.
     """
     taken = mix_sources(docs if rated is None else rated, weights, share, most_epochs, quality=quality).filter("taken > 0")
-    taken = taken.groupBy(F.col("doc_id").alias("_id"), F.col("text_digest").alias("_digest")).agg(F.min("size").alias("_size"), F.sum("taken").alias("_taken"))
-    keyed = docs.withColumn("_same", F.md5("text"))
-    one = Window.partitionBy("doc_id", "_same").orderBy(F.lit(1))
-    keyed = keyed.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1")
-    joined = keyed.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_same") == F.col("_digest")))
-    last = F.when(F.col("_taken") % F.col("_size") > 0, F.array((F.col("_taken") % F.col("_size")).cast("int"))).otherwise(F.array().cast("array<int>"))
-    whole = F.array_repeat(F.lit(-1), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
-    repeated = joined.withColumn("_words", F.explode(F.concat(whole, last)))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.greatest("_words", F.lit(0))), " ")
-    text = F.when(F.col("_words") < 0, F.col("text")).otherwise(start)
-    return repeated.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    taken = taken.groupBy(F.col("doc_id").alias("of"), F.col("text_digest").alias("same")).agg(F.min("size").alias("size"), F.sum("taken").alias("taken"))
+    keyed = with_row(docs, id=F.col("doc_id"), text=F.col("text"), digest=F.md5(F.coalesce("text", F.lit(""))))
+    # Only documents of which something is taken are joined, so texts without a word meet in no task.
+    joined = keyed.join(taken, F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("same")))
+    one = Window.partitionBy("id", "digest").orderBy(F.lit(1))
+    joined = joined.withColumn("copy", F.row_number().over(one)).filter("copy = 1")
+    last = F.when(F.col("taken") % F.col("size") > 0, F.array((F.col("taken") % F.col("size")).cast("int"))).otherwise(F.array().cast("array<int>"))
+    whole = F.array_repeat(F.lit(-1), F.floor(F.col("taken") / F.col("size")).cast("int"))
+    repeated = joined.withColumn("words", F.explode(F.concat(whole, last)))
+    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.greatest("words", F.lit(0))), " ")
+    made = repeated.withColumn("mixed", F.when(F.col("words") < 0, F.col("text")).otherwise(start))
+    changed = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
+    return made.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from quarry.llm.components import components
-from quarry.llm.staging import staged
+from quarry.llm.staging import staged, with_row
 from quarry.llm.text_arrays import find_words, mix, text_blocks
 
 SHINGLE = 5
@@ -281,12 +281,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of repeated rows one stays. Documents without a word all stay.
     """
     first = near_duplicate_classes(docs, id_col, text_col, threshold).filter("is_first").select(
-        F.col(id_col).alias("_first"), F.col("text_digest").alias("_same"), F.lit(True).alias("_kept")
+        F.col(id_col).alias("first"), F.col("text_digest").alias("same")
     ).distinct()
-    digest = F.md5(text_col)
-    keyed = docs.withColumn("_digest", digest)
-    kept = keyed.join(first, keyed[id_col].eqNullSafe(F.col("_first")) & keyed["_digest"].eqNullSafe(F.col("_same")), "left_semi")
-    repeats = Window.partitionBy(id_col, "_digest").orderBy(F.lit(1))
-    numbered = kept.withColumn("_copy", F.row_number().over(repeats))
     has_word = F.coalesce(F.col(text_col).rlike("[^ \\t-\\r]"), F.lit(False))
-    return numbered.filter((F.col("_copy") == 1) | ~has_word).select(*docs.columns)
+    keyed = with_row(docs, id=F.col(id_col), digest=F.md5(text_col), has_word=has_word)
+    kept = keyed.join(first, F.col("id").eqNullSafe(F.col("first")) & F.col("digest").eqNullSafe(F.col("same")), "left_semi")
+    # Texts without a word are not compared, so each is numbered by itself instead of with all others.
+    repeats = Window.partitionBy("id", "digest", F.when(~F.col("has_word"), F.monotonically_increasing_id())).orderBy(F.lit(1))
+    return kept.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").select("row.*")

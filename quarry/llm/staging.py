@@ -20,6 +20,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row(docs: DataFrame, **helpers: Column) -> DataFrame:
+    """``docs`` as one struct column ``row`` beside helper columns, so that no name of a column can clash with them."""
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *[value.alias(name) for name, value in helpers.items()])
+
+
 def running_total(rows: DataFrame, groups: list[str], order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over earlier rows of the same group.
 

@@ -235,8 +235,12 @@ def test_block_max_index_equals_full_scan():
     for _ in range(20):
         terms = random_.choice(30, 4, replace=False)
         weights = random_.random(4)
-        near, cosine = index.nearest(terms, weights)
-        assert np.allclose(cosine, np.sort(full[:, terms] @ weights)[::-1][:15])
+        other = random_.choice(30, 9, replace=False)
+        text, term = np.repeat([0, 2], [4, 9]), np.r_[terms, other]  # the text between has no terms
+        near, cosine = index.nearest(3, text, term, np.r_[weights, np.ones(9)])
+        assert np.allclose(cosine[0], np.sort(full[:, terms] @ weights)[::-1][:15])
+        assert np.allclose(cosine[2], np.sort(full[:, other].sum(axis=1))[::-1][:15]) and not cosine[1].any()
+        assert np.allclose(cosine[2], full[near[2]][:, other].sum(axis=1))
 
 
 def test_sample_takes_the_lowest_hashes_of_each_label(spark):
@@ -281,6 +285,44 @@ def test_toxic_terms_of_few_examples_count(spark):
     assert found.score > 0.9 and set(found.evidence) == {1000, 1001, 1002}
 
 
+def test_toxic_texts_are_found_and_scores_are_rates(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    judged = jobs.document_toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
+    toxic = judged[judged.toxic == 1]
+    assert (toxic.predicted == 1).mean() >= 0.8 and (judged[judged.toxic == 0].predicted == 1).mean() < 0.01
+    assert judged.score.mean() == pytest.approx(judged.toxic.mean(), abs=0.05)
+    assert all(len(evidence) for evidence in toxic.evidence)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_id", "_digest", "_copy", "_same", "_words", "row", "id", "copy", "hash", "cuts", "digest", "size", "taken"]
+    base = _text(70, 60)
+    texts = [(1, base), (2, base), (3, _text(71, 40) + " " + base), (4, _text(72, 80)), (5, None)]
+    docs = spark.createDataFrame([(i, t, "s", 9, *[f"{n} {i}" for n in names]) for i, t in texts], ["doc_id", "text", "source", "n_chars", *names])
+    for stage in (order_minhash.drop_near_duplicates, chunk_dedup.drop_repeated_passages, lambda d: mixture.mixed_documents(d, [1.0])):
+        rows = stage(docs).collect()
+        assert len(rows) >= 4 and rows[0].__fields__ == docs.columns
+        assert all(row[name] == f"{name} {row.doc_id}" for row in rows for name in names)
+
+
+def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
+    for table in ("documents", "labels"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.document_quality, jobs.document_language, jobs.document_toxicity, jobs.source_mix, jobs.near_duplicates, jobs.document_fingerprints):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_without_a_word_get_the_usual_quality(spark):
+    sample = [(i, int(i % 4 > 0), 1.0, _text(i, 20) + (" | | |" if i % 4 == 0 else ".")) for i in range(60)]
+    model = neighbour_quality.fit_neighbours(spark.createDataFrame(sample, "doc_id long, label int, share double, text string"))
+    texts = ["", None, " \n ", "spam spam", "spam", "spam spam", "other", "spam spam"]
+    scores = [r.score for r in neighbour_quality.score_quality(_plain(spark, texts).coalesce(1), model).sort("doc_id").collect()]
+    assert scores[:3] == [pytest.approx(0.75)] * 3
+    assert scores[3] == scores[5] == scores[7]
+    with pytest.raises(ValueError, match="no labelled document"):
+        neighbour_quality.score_quality(_plain(spark, texts), None)
+
+
 @pytest.mark.parametrize("job, truth, least", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, data_root, job, truth, least):
     folder = f"{data_root}/sf0.1"
