@@ -101,7 +101,7 @@ class BlockMaxIndex:
         rows = rows.reshape(len(rows), blocks, BLOCK)
         example, term, weight = example[~often], term[~often], weight[~often]
         order = np.lexsort((example, term))
-        starts = np.searchsorted(term[order], np.arange(terms + 1))
+        starts = np.searchsorted(term[order], np.arange(terms + 1)).astype(np.int32)
         return BlockMaxIndex(
             starts, example[order].astype(np.int32), weight[order].astype(np.float32), row,
             np.ascontiguousarray(rows.transpose(1, 0, 2)), np.ascontiguousarray(rows.max(axis=2)),
@@ -274,8 +274,8 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
     plain = sample.select(F.col(id_col).cast("long").alias("id"), F.col("label").cast("int"), "share", "text")
     weighed = plain.mapInArrow(rows, "id long, label int, share double, terms array<int>, weights array<float>")
     # The sample is bounded, so one task can index it; the driver gets the finished model only.
-    made = weighed.repartition(1).mapInArrow(index, "model binary").collect()
-    return pickle.loads(made[0]["model"]) if made else None
+    made = weighed.repartition(1).mapInArrow(index, "model binary").toArrow()
+    return pickle.loads(made["model"][0].as_buffer()) if made.num_rows else None
 
 
 def _build(examples: pa.Table, vocabulary: Vocabulary, rarity: np.ndarray, documents: np.ndarray) -> ToxicityModel:
