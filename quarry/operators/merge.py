@@ -80,6 +80,9 @@ class KeyedTable:
         """Append ``batch`` (the table's columns) as batch ``batch_id``, then record it as merged."""
         rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
         rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
+        self._record(batch_id)
+
+    def _record(self, batch_id: str) -> None:
         folder, files = self._records()
         files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe=""))).close()
 
@@ -89,11 +92,17 @@ class KeyedTable:
         Reads of the new table resolve one row per key instead of every
         committed batch. The old folder is left as it is; callers switch to
         the returned table for later merges; merges stay correct in any order
-        because rows resolve by version, not by batch id.
+        because rows resolve by version, not by batch id. The new table also
+        records the batches that the rows came from, so none is merged again.
+        Records are copied last: a compaction that stops early leaves a table
+        that merges those batches once more, which changes nothing.
         """
+        held = self.merged_batches()
         target = KeyedTable(self.spark, location, self.schema, self.key, self.newest_by, self.batch_col)
         target.create_if_absent()
         target.merge(self.current(), batch_id)
+        for merged in sorted(held):
+            target._record(merged)
         return target
 
     def current(self) -> DataFrame:

@@ -96,7 +96,9 @@ def test_compaction_copies_resolved_rows_and_keeps_the_old_folder(spark, tmp_pat
     new = old.compact_to(str(tmp_path / "new"))
     want = sorted(tuple(r) for r in old.current().collect())
     assert sorted(tuple(r) for r in new.current().collect()) == want
-    assert new.merged_batches() == {"compacted"}
+    assert new.merged_batches() == {"1", "2", "3", "compacted"}
     assert old.merged_batches() == {"1", "2", "3"} and os.path.isdir(tmp_path / "old")
-    merge_in_batches(new, [("4", spark.createDataFrame([("a", 9, 9)], SCHEMA))])
+    # A batch merged before the compaction is skipped, even if its rows were to differ now.
+    merge_in_batches(new, [("3", spark.createDataFrame([("c", 77, 77)], SCHEMA)), ("4", spark.createDataFrame([("a", 9, 9)], SCHEMA))])
+    assert {r["k"]: r["v"] for r in new.current().collect()}["c"] == 5
     assert {r["k"]: r["v"] for r in new.current().collect()}["a"] == 9

@@ -121,3 +121,17 @@ def test_csv_quotes_commas_and_positions(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("Smith, J", 3, 'said "hi"'), ("plain", None, "x"), ("  spaced ", None, None)]
     inferred = read_csv(spark, str(tmp_path), infer=True)
     assert inferred.columns == ["name", "count", "note"]
+
+
+def test_cache_is_filled_inside_the_block_and_released_after(spark):
+    from quarry.operators.cache import cached
+
+    def partitions_in_memory():
+        return sum(info.numCachedPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    before = partitions_in_memory()
+    with cached(spark.range(0, 1000, 1, 3).selectExpr("id * 7 AS seventh")) as rows:
+        assert rows.count() == 1000
+        assert partitions_in_memory() == before + 3
+        assert "InMemoryTableScan" in rows.filter("seventh > 7")._jdf.queryExecution().toString()
+    assert partitions_in_memory() == before

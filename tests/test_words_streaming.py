@@ -92,11 +92,8 @@ def test_line_ingest_and_tokens_exactly_once(spark, data_root, tmp_path):
     want = duck("SELECT line_id, feed, sent_at, value FROM text_lines", base).to_pylist()
     got = [r.asDict() for r in ingested.collect()]
     assert Counter(tuple(r.values()) for r in got) == Counter(tuple(r.values()) for r in want)
-    per_line = Counter(r["line_id"] for r in tokens.collect())
-    expected = Counter()
-    for r in want:
-        expected[r["line_id"]] += r["value"].count(" ") + 1
-    assert per_line == expected
+    expected = Counter((r["line_id"], i, word) for r in want for i, word in enumerate(r["value"].split(" ")))
+    assert Counter((r["line_id"], r["position"], r["word"]) for r in tokens.collect()) == expected
 
 
 def test_stream_jobs_read_the_table_directly(spark, data_root):
