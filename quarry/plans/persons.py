@@ -6,13 +6,16 @@ NULL name never matches.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cache import cached
+from quarry.operators.edits import pairs_within_two_edits
 from quarry.operators.joins import equi_join
+from quarry.operators.mapping import map_values
 from quarry.operators.ranking import global_rank, positions
 from quarry.operators.sql import run_sql
 from quarry.session import checkpointed
@@ -29,6 +32,27 @@ def load_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "person_jobs")
 
 
+def cleaned_name(name: str) -> str:
+    """A name in composed Unicode form and lower case, with single spaces inside and none at the ends."""
+    return " ".join(unicodedata.normalize("NFC", name).lower().split())
+
+
+def persons_jobs_likely_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of the job list that probably mean a name of the person list: at most two typing errors apart.
+
+    Case, spaces at the ends and doubled spaces play no part. Every spelling as
+    stored is listed, repeated ones once.
+    """
+    names = []
+    for table, column in ((load_persons(spark, base_dir), "person_name"), (load_jobs(spark, base_dir), "job_name")):
+        distinct = table.select(F.col("Name").alias(column)).dropna().distinct()
+        names.append(checkpointed(map_values(distinct, column, cleaned_name, output="cleaned", python_type="string").filter("cleaned <> ''")))
+    persons, jobs = names
+    pairs = pairs_within_two_edits(persons, jobs, "cleaned")
+    matched = pairs.join(persons, F.col("left") == persons["cleaned"]).join(jobs, F.col("right") == jobs["cleaned"])
+    return matched.select("person_name", "job_name", "edits")
+
+
 OLDER_THAN_SQL = "SELECT Name, Age FROM people WHERE Age > :age"
 YOUNGER_THAN_SQL = "SELECT * FROM people WHERE Age < :age"
 NAMES_SQL = "SELECT Name FROM people"

@@ -24,7 +24,8 @@ from quarry.session import checkpointed, fresh_path, table_path
 from quarry.sources.catalog import replace_table
 from quarry.sources.csv import read_csv
 from quarry.sources.schemas import STORE_SALES
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_glob
+from quarry.streaming.lines import merge_rows, read_lines
 
 SALES_KEY = ["store_code", "product_code", "sales_date"]
 SALES_VERSION = ["loaded_at", "sales_qty", "price", "sales_rev"]
@@ -381,6 +382,22 @@ def sales_daily_upsert(
     return merge_daily_loads(spark, raw, location or table_path(spark, "sales_daily"), days)
 
 
+def stream_daily_sales(
+    spark: SparkSession, base_dir: str, location: str | None = None, source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The sales loads read as a stream, each micro-batch merged into the keyed sales table.
+
+    Called again with the same ``location`` it takes up after the last merged
+    micro-batch. Returns the current row of every key.
+    """
+    root = (location or fresh_path(spark, "streams/daily_sales")).rstrip("/")
+    loads = read_lines(spark, source or table_glob(base_dir, "store_sales"), STORE_SALES, max_files_per_trigger=max_files_per_trigger)
+    table = sales_table(spark, f"{root}/table")
+    merge_rows(loads, table, f"{root}/checkpoint").awaitTermination()
+    return table.current()
+
+
 def sales_daily_upsert_compacted(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
     """Merge the daily loads, then compact all merged days into one batch that holds each key once.
 

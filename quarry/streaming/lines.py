@@ -139,6 +139,18 @@ def merge_updates(
     return writer.start()
 
 
+def merge_rows(stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge every micro-batch of a stateless stream into a keyed table whose own columns tell versions apart.
+
+    Versions may come in any order, and merging a batch again after a restart
+    changes nothing.
+    """
+    table.create_if_absent()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: table.merge(batch, f"{batch_id:020d}"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def append_to_table(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -7,12 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quarry.plans import sales
 from quarry.streaming import jobs, sessions
 from tests.compare import assert_same_rows
 
 JOBS = [
     (jobs.stream_feed_hours, "text_lines", jobs.STREAM_FEED_HOURS_SQL),
     (jobs.stream_event_sessions, "events", jobs.STREAM_EVENT_SESSIONS_SQL),
+    (sales.stream_daily_sales, "store_sales", sales.CURRENT_SALES_SQL),
 ]
 
 
