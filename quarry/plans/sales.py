@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.ml.weekday_trend import forecast_week
 from quarry.operators.mapping import map_values
 from quarry.operators.merge import KeyedTable, merge_in_batches
 from quarry.operators.ranking import global_rank, top_k
@@ -174,6 +175,15 @@ def sales_full_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units that each series should sell in the next seven days, and how far such forecasts were off.
+
+    A series' sales are a level per weekday plus one slope, fitted to the days with a known quantity.
+    """
+    ahead = forecast_week(load_series_sales(spark, base_dir), SERIES.keys, "sales_date", "sales_qty")
+    return ahead.withColumnRenamed("expected", "expected_qty")
+
+
 def sales_monthly_scorecard(
     spark: SparkSession, base_dir: str, quarantine_table: str = "sales_of_unlisted_stores", location: str | None = None
 ) -> DataFrame:
@@ -566,6 +576,30 @@ SELECT d.store_code, d.product_code, d.sales_date, c.loaded_at IS NOT NULL AS re
 FROM days d LEFT JOIN cur c USING (store_code, product_code, sales_date)
 """
 
+SALES_FORECAST_SQL = f"""
+WITH cur AS ({CURRENT_SALES_SQL}),
+days AS (SELECT store_code, product_code, sales_date, sales_qty AS q, date_diff('day', DATE '2000-01-03', sales_date) AS d,
+                row_number() OVER (PARTITION BY store_code, product_code ORDER BY sales_date DESC) <= 7 AS recent
+         FROM cur WHERE sales_qty IS NOT NULL),
+fitted AS (SELECT *, 'whole' AS fit FROM days UNION ALL SELECT *, 'earlier' FROM days WHERE NOT recent),
+centred AS (SELECT *, d % 7 AS w, AVG(d) OVER k AS mean_d, AVG(q) OVER k AS mean_q FROM fitted
+            WINDOW k AS (PARTITION BY fit, store_code, product_code, d % 7)),
+slopes AS (SELECT fit, store_code, product_code,
+                  SUM((d - mean_d) * (q - mean_q)) / NULLIF(SUM((d - mean_d) * (d - mean_d)), 0) AS slope
+           FROM centred GROUP BY ALL),
+levels AS (SELECT DISTINCT fit, store_code, product_code, w, mean_d, mean_q, slope
+           FROM centred JOIN slopes USING (fit, store_code, product_code)),
+errors AS (SELECT r.store_code, r.product_code, AVG(ABS(q - (mean_q + slope * (d - mean_d)))) AS past_error
+           FROM days r JOIN levels l ON fit = 'earlier' AND l.store_code = r.store_code AND l.product_code = r.product_code AND w = d % 7
+           WHERE recent GROUP BY ALL),
+ahead AS (SELECT store_code, product_code, MAX(d) + UNNEST([1, 2, 3, 4, 5, 6, 7]) AS d FROM days GROUP BY 1, 2)
+SELECT a.store_code, a.product_code, CAST(DATE '2000-01-03' + CAST(d AS INTEGER) AS DATE) AS forecast_date,
+       mean_q + slope * (d - mean_d) AS expected_qty, past_error
+FROM ahead a
+LEFT JOIN levels l ON fit = 'whole' AND l.store_code = a.store_code AND l.product_code = a.product_code AND w = d % 7
+LEFT JOIN errors e ON e.store_code = a.store_code AND e.product_code = a.product_code
+"""
+
 SALES_MONTHLY_SCORECARD_SQL = f"""
 WITH cur AS ({CURRENT_SALES_SQL}),
 m AS (SELECT store_code, CAST(date_trunc('month', sales_date) AS DATE) AS month, region,
