@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from quarry.ml.classify import complete_rows
 from quarry.ml.regress import regression_pipeline
+from quarry.operators.nearby import nearest_places
 from quarry.operators.profile import column_profile, describe, null_counts
 from quarry.operators.sketches import approx_distinct
-from quarry.session import table_path
+from quarry.session import checkpointed, table_path
 from quarry.sources.catalog import replace_table
 from quarry.sources.tables import read_table
 
@@ -70,6 +71,19 @@ def housing_value_by_age_band(spark: SparkSession, base_dir: str, width: int = 1
     )
 
 
+def housing_nearest_blocks(spark: SparkSession, base_dir: str, count: int = 5, reach: int = 20_000) -> DataFrame:
+    """The nearest other places with census blocks of each place, within ``reach`` metres, with both mean house values.
+
+    A place is a distinct pair of coordinates; impossible ones are left out.
+    Repeated rows count once.
+    """
+    blocks = load_blocks(spark, base_dir).filter("longitude between -180 and 180 and latitude between -90 and 90").distinct()
+    places = checkpointed(blocks.groupBy("longitude", "latitude").agg(F.avg(HOUSE_VALUE).alias("house_value")))
+    near = places.select(*[F.col(c).alias(f"near_{c}") for c in ("longitude", "latitude")], F.col("house_value").alias("near_value"))
+    found = nearest_places(places, count, reach).join(places, ["longitude", "latitude"]).join(near, ["near_longitude", "near_latitude"])
+    return found.select("longitude", "latitude", "neighbour", "near_longitude", "near_latitude", "distance_m", "house_value", "near_value")
+
+
 def fit_value_model(complete: DataFrame) -> PipelineModel:
     """Least-squares model of a block's house value from all its other columns."""
     features = [c for c in complete.columns if c != HOUSE_VALUE]
@@ -143,3 +157,16 @@ SELECT CAST(FLOOR(housingMedianAge / 10) * 10 AS INTEGER) AS age_band, COUNT(*)
        AVG(medianHouseValue) AS mean_house_value, AVG(medianIncome) AS mean_income
 FROM housing_blocks GROUP BY 1
 """
+
+HOUSING_NEAREST_BLOCKS_SQL = f"""
+WITH blocks AS (SELECT DISTINCT * FROM housing_blocks WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90),
+places AS (SELECT longitude AS lon, latitude AS lat, AVG({HOUSE_VALUE}) AS house_value FROM blocks GROUP BY 1, 2),
+pairs AS (SELECT a.lon AS longitude, a.lat AS latitude, b.lon AS near_longitude, b.lat AS near_latitude, a.house_value, b.house_value AS near_value,
+                 CAST(round(2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+                     + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))) AS INTEGER) AS distance_m
+          FROM places a JOIN places b ON a.lon <> b.lon OR a.lat <> b.lat)
+SELECT longitude, latitude,
+       CAST(row_number() OVER (PARTITION BY longitude, latitude ORDER BY distance_m, near_longitude, near_latitude) AS INTEGER) AS neighbour,
+       near_longitude, near_latitude, distance_m, house_value, near_value
+FROM pairs WHERE distance_m <= 20000 QUALIFY neighbour <= 5
+"""
