@@ -8,15 +8,17 @@ are kept and each counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import classify
 from quarry.ml.metrics import roc_auc
 from quarry.operators.cache import cached
-from quarry.session import checkpointed
+from quarry.session import checkpointed, table_path
 from quarry.sources import schemas
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import read_table
@@ -94,6 +96,40 @@ def churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("customerID", F.col(LABEL).alias("label"), "probability", "prediction")
 
 
+def score_known(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Probability of churn for any customers; NULL where a feature is missing or the payment method is new to the model."""
+    methods = model.stages[0].labelsArray[0]
+    known = F.col("PaymentMethod").isin(list(methods))
+    for feature in NUMERIC:
+        known &= F.col(feature).isNotNull() & ~F.isnan(F.col(feature).cast("double"))
+    # The model fails on missing values, so such rows pass through it with others in their place.
+    stand_in = {**dict.fromkeys(NUMERIC, 0), "PaymentMethod": methods[0]}
+    filled = {f: F.when(F.col("known"), F.col(f)).otherwise(F.lit(value)) for f, value in stand_in.items()}
+    scored = model.transform(customers.withColumn("known", known).withColumns(filled))
+    return scored.withColumn("probability", F.when(F.col("known"), classify.positive_probability()))
+
+
+def churn_new_customers(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Fit the churn model, save it at ``location``, and score with the saved model the customers it was not fitted on.
+
+    These are the customers with an incomplete record: new ones, and those whose
+    outcome is unknown. Each counts once. Before the first month nothing was
+    charged, so a missing total is 0 then. Without complete records there is no
+    model, and probabilities are NULL.
+    """
+    customers = load_customers(spark, base_dir)
+    complete = classify.complete_rows(customers)
+    missing = [F.col(c).isNull() | (F.isnan(c) if kind == "double" else F.lit(False)) for c, kind in customers.dtypes]
+    total = F.when((F.col("tenure") == 0) & (F.col("TotalCharges").isNull() | F.isnan("TotalCharges")), 0.0).otherwise(F.col("TotalCharges"))
+    unseen = customers.filter(reduce(Column.__or__, missing)).withColumn("TotalCharges", total)
+    unseen = unseen.select("customerID", *NUMERIC, *CATEGORICAL).dropDuplicates(["customerID"])
+    if complete.isEmpty():
+        return unseen.select("customerID", F.lit(None).cast("double").alias("probability"))
+    location = location or table_path(spark, "churn_model")
+    fit_churn_model(complete).write().save(location)
+    return score_known(PipelineModel.load(location), unseen).select("customerID", "probability")
+
+
 def churn_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """AUC of the churn model on customers it was not fitted on, one row per fold.
 

@@ -135,6 +135,35 @@ def test_cross_validation_matches_exact_fits(spark, data_root):
         assert (r.training_rows, r.test_rows) == (train.sum(), test.sum()) and r.auc == pytest.approx(auc, rel=1e-3)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_customers_left_out_of_the_fit_get_exact_probabilities(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    customers = churn.load_customers(spark, base)
+    rows = complete_rows(customers).toPandas()
+    order = sorted(rows.PaymentMethod.value_counts().items(), key=lambda m: (-m[1], m[0]))
+    index = {m: i for i, (m, _) in enumerate(order)}
+    x = rows[churn.NUMERIC].assign(payment=rows.PaymentMethod.map(index)).to_numpy(float)
+    weights = _exact_logistic(x, rows.ChurnInt.to_numpy())
+    others = customers.exceptAll(complete_rows(customers)).distinct().toPandas()
+    others.loc[(others.tenure == 0) & others.TotalCharges.isna(), "TotalCharges"] = 0.0
+    features = others[churn.NUMERIC].assign(payment=others.PaymentMethod.map(index)).to_numpy(float)
+    want = 1 / (1 + np.exp(-(weights[0] + (features - x.mean(axis=0)) / x.std(axis=0) @ weights[1:])))
+    got = churn.churn_new_customers(spark, base).toPandas().set_index("customerID").probability
+    assert got.index.is_unique and set(got.index) == set(others.customerID) and got.notna().any() and got.isna().any()
+    assert np.allclose(got[others.customerID].to_numpy(float), want, rtol=1e-3, equal_nan=True)
+
+
+def test_new_payment_methods_and_no_complete_customer(spark, tmp_path):
+    # Customers made up for the test.
+    rows = [(f"{i}-A", i % 9 + 1, "Yes", "monthly", "No", "Wallet app", 20.0 + i % 7, 60.0 + i % 11, "Yes", int(i % 3 == 0)) for i in range(60)]
+    new = [("x", 0, "Yes", "monthly", "No", "Wallet app", 20.0, None, None, None), ("y", 3, "Yes", "monthly", "No", "Cash", 20.0, 60.0, None, None)]
+    for name, part in {"all": rows + new + new, "new": new}.items():
+        spark.createDataFrame(part, schemas.CHURN_CUSTOMERS).write.parquet(f"{tmp_path}/{name}/churn_customers.parquet")
+    got = {r.customerID: r.probability for r in churn.churn_new_customers(spark, f"{tmp_path}/all", f"{tmp_path}/model").collect()}
+    assert set(got) == {"x", "y"} and 0 < got["x"] < 1 and got["y"] is None
+    assert {tuple(r) for r in churn.churn_new_customers(spark, f"{tmp_path}/new").collect()} == {("x", None), ("y", None)}
+
+
 def test_cross_validation_of_few_customers(spark, tmp_path):
     # Customers made up for the test; all share one id and so one fold.
     row = ("1-A", 3, "Yes", "monthly", "No", "Wallet app", 20.0, 60.0, "Yes", 1)
