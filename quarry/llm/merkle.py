@@ -1,7 +1,9 @@
 """Document fingerprints: a Merkle tree over blocks, paragraphs and sections.
 
 Sections lie between empty lines, paragraphs are lines, and a paragraph is cut
-into blocks of up to 64 characters. A paragraph's digest comes from its text, a
+into blocks. A block ends with a word whose hash is a multiple of 8, so that an
+insertion changes the blocks around it and no others; without such a word it ends
+after 256 characters. A paragraph's digest comes from its text, a
 section's from its paragraphs' digests and the root from the sections'. The
 fingerprint is text: the root, a colon, then the sections separated by ``/``,
 each with its digest, ``=`` and its paragraphs separated by ``;``, each a list
@@ -16,14 +18,17 @@ from pyspark.sql import functions as F
 
 from quarry.llm.staging import running_total, staged
 
-BLOCK = 64
+BLOCK_WORDS = 8  # on average
+LONGEST_BLOCK = 256
+END = "\x01"
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; a NULL text counts as empty."""
 
     def paragraph(line: Column) -> Column:
-        blocks = F.regexp_extract_all(line, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        marked = F.transform(F.split(line, " "), lambda w: F.when(F.xxhash64(w) % BLOCK_WORDS == 0, F.concat(w, F.lit(END))).otherwise(w))
+        blocks = F.regexp_extract_all(F.array_join(marked, " "), F.lit(f"[^{END}]{{1,{LONGEST_BLOCK}}}"), F.lit(0))
         return F.struct(F.md5(line).alias("digest"), F.array_join(F.transform(blocks, lambda b: F.substring(F.md5(b), 1, 8)), ".").alias("shown"))
 
     def section(part: Column) -> Column:
