@@ -78,7 +78,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns the id column, ``text_hash``, ``start`` and ``end`` (characters from
     0, end excluded), ``words`` and ``first_<id>``, the least id that holds a
     chunk of it. Earlier means in a document with a lower id, or before in the
-    same one; rows without an id come last. Repeated rows count as one document.
+    same one; rows without an id come last. Ids are whole numbers. Documents that
+    share an id, or have none, are told apart by a 32-bit hash of the text.
+    Repeated rows count as one document.
     NULL and empty texts have no passages.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))

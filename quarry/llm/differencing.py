@@ -5,9 +5,9 @@ partition holds the bytes of each of its parts. The two partial partitions with
 the largest spread are combined again and again, the fullest part of one with
 the emptiest of the other, until one is left.
 
-Groups are first combined within hash blocks, one task each; the partial
-partitions of the blocks, one short row each, are then combined by the same
-rule on Spark's driver.
+Groups are first combined within hash blocks of about ``BLOCK_ROWS`` rows, however
+many there are; the partial partitions of the blocks, one short row each, are then
+combined by the same rule on Spark's driver.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.staging import running_total, staged
 
+BLOCK_ROWS = 20_000
+
 
 def combine(partitions: np.ndarray) -> np.ndarray:
     """Place the parts of many partial partitions, given as (partitions, parts) sizes.
@@ -71,7 +73,7 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
         F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text).alias("_group")
     )
     rows = staged(rows, "sizes")
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = rows.count() // BLOCK_ROWS + 1
     groups = rows.groupBy("_group").agg(F.sum("size").alias("bytes")).withColumn("block", F.pmod(F.xxhash64("_group"), F.lit(blocks)).cast("int"))
 
     def within_block(of_block: pd.DataFrame) -> pd.DataFrame:

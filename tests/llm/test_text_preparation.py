@@ -3,6 +3,8 @@
 All texts here are made up for the tests.
 """
 
+import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -183,6 +185,45 @@ def test_fingerprints_show_equality_and_locate_edits(spark, odd):
     assert made.count() == odd.count() and made.filter("near_edited is null or near_next is null").count() == 0
 
 
+def test_fingerprints_resist_insertions(spark):
+    texts = [_text(seed, 300) for seed in range(20)]
+    changed = [(t, t[:at] + new + t[at:]) for t in texts for at, new in [(0, "x"), (len(t) // 3, "q"), (len(t) // 2, " "), (len(t), "y"), (700, "two words ")]]
+    near = spark.createDataFrame(changed, "a string, b string").select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))))
+    assert all(0.9 < r[0] < 1 for r in near.collect())
+    others = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string")
+    assert others.select(F.max(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))))).first()[0] < 0.1
+
+
+def test_edited_texts_equal_those_built_one_by_one(spark):
+    texts = ["", None, "é" * 9, "ab", _text(1, 40), "x\n\ny" * 9, _text(2, 3), _text(1, 40), "\U0001f600 smile" * 4]
+    got = {r.doc_id: r for r in merkle.edited_fingerprints(_plain(spark, texts)).collect()}
+    known = [t or "" for t in texts]
+    for i, text in enumerate(known):
+        cut = len(text) // 4
+        edited = text[: len(text) - cut] + known[(i + 1) % len(known)][:cut]
+        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (got[i].fingerprint == got[i].edited_fingerprint) == (text == edited)
+        assert [got[i].fingerprint == got[j].fingerprint for j in range(len(known))] == [text == other for other in known]
+
+
+@pytest.mark.parametrize("rows, parts", [(9, 2), (8, 3), (12, 2)])
+def test_differencing_comes_near_the_best_partition(rows, parts):
+    for seed in range(10):
+        sizes = np.random.default_rng(seed).integers(1, 100, rows)
+        alone = np.zeros((rows, parts), np.int64)
+        alone[:, 0] = sizes
+        placed = np.bincount(differencing.combine(alone)[:, 0], sizes, parts)
+        best = min(max(np.bincount(of, sizes, parts)) for of in itertools.product(range(parts), repeat=rows))
+        assert placed.sum() == sizes.sum() and placed.max() <= best * 1.2
+
+
+def test_shards_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(differencing, "BLOCK_ROWS", 50)
+    rows = differencing.balanced_shards(_plain(spark, [_text(i, 5 + i % 90) for i in range(600)]), 8).toPandas()
+    loads = rows.groupby("shard")["size"].sum()
+    assert len(rows) == 600 and len(loads) == 8 and loads.max() - loads.min() <= 0.01 * loads.mean()
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd):
     texts = [_text(i // 2, 5 + i % 90) for i in range(600)]
     rows = differencing.balanced_shards(_plain(spark, texts), 8).toPandas()
