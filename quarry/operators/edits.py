@@ -33,11 +33,14 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame, column: str) -> Da
     """Distinct pairs (``left``, ``right``, ``edits``) of texts in ``column`` of both tables at most two edits apart.
 
     An edit inserts, deletes or replaces one character. NULLs match nothing.
+
+    The lists of hashes are many times the size of the texts, which Spark's estimate
+    doesn't see. So they are always joined by a shuffle and never broadcast.
     """
     a, b = (
         table.select(F.col(column).alias(side)).dropna().distinct().select(side, F.explode(remainders(F.col(side))).alias("remainder"))
         for table, side in ((left, "left"), (right, "right"))
     )
-    met = a.join(b, "remainder").select("left", "right").distinct()
+    met = a.hint("merge").join(b, "remainder").select("left", "right").distinct()
     edits = F.levenshtein("left", "right", MOST_EDITS)
     return met.withColumn("edits", edits).filter(F.col("edits") >= 0)

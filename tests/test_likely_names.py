@@ -39,3 +39,11 @@ def test_likely_matches_match_brute_force(spark, data_root, folder):
     found = [tuple(r) for r in persons.persons_jobs_likely_matches(spark, base).collect()]
     assert len(found) == len(set(found))
     assert {f for f in found if f[0] in set(people) and f[1] in set(jobs)} == want
+
+
+def test_lists_of_hashes_are_never_broadcast(spark, tmp_path):
+    # Names made up for the test: the file is small, its lists of hashes are a hundred times as large.
+    spark.range(50).selectExpr("concat('name of ', id) AS name").write.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names"))
+    plan = pairs_within_two_edits(names, names, "name")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
