@@ -59,13 +59,18 @@ def nearest_places(places: DataFrame, count: int, reach: int) -> DataFrame:
     finest = celled.join(full, ["level", "cell"]).groupBy("longitude", "latitude").agg(F.max("level").alias("finest"))
     search = F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0))
     size = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("level") + 1)
-    asking = points.join(finest, ["longitude", "latitude"], "left").select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), search.alias("level"))
-    asking = asking.withColumn("cell", F.explode(_around(_cell(F.col("lon"), F.col("lat"), size))))
-    metres = F.round(distance(F.col("lon"), F.col("lat"), F.col("longitude"), F.col("latitude"))).cast("int")
-    met = asking.join(celled, ["level", "cell"]).filter((F.col("lon") != F.col("longitude")) | (F.col("lat") != F.col("latitude")))
-    met = met.select("lon", "lat", "longitude", "latitude", metres.alias("distance_m")).filter(F.col("distance_m") <= reach)
-    nearest_first = Window.partitionBy("lon", "lat").orderBy("distance_m", "longitude", "latitude")
-    return met.withColumn("neighbour", F.row_number().over(nearest_first)).filter(F.col("neighbour") <= count).select(
-        F.col("lon").alias("longitude"), F.col("lat").alias("latitude"), "neighbour",
-        F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"), "distance_m",
-    )
+    asking = points.join(finest, ["longitude", "latitude"], "left").withColumn("level", search)
+    asking = asking.select("longitude", "latitude", "level", _cell(F.col("longitude"), F.col("latitude"), size).alias("centre"))
+    # Places of one cell search the same surroundings. These are brought to the cell, so pairs of places are never shuffled.
+    searched = asking.select("level", "centre").distinct().withColumn("cell", F.explode(_around(F.col("centre"))))
+    around = searched.join(celled, ["level", "cell"]).select("level", "centre", F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"))
+    # A fixed number of parts: by their few bytes Spark would give all places to one task, but each meets hundreds.
+    parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = asking.repartition(parts, "level", "centre").join(around.hint("merge"), ["level", "centre"])
+    met = met.filter((F.col("longitude") != F.col("near_longitude")) | (F.col("latitude") != F.col("near_latitude")))
+    metres = F.round(distance(F.col("longitude"), F.col("latitude"), F.col("near_longitude"), F.col("near_latitude"))).cast("int")
+    # The nearest ones are no farther than one edge of the searched cells.
+    met = met.withColumn("distance_m", metres).filter(F.col("distance_m") <= F.least(F.lit(reach), size))
+    nearest_first = Window.partitionBy("level", "centre", "longitude", "latitude").orderBy("distance_m", "near_longitude", "near_latitude")
+    found = met.withColumn("neighbour", F.row_number().over(nearest_first)).filter(F.col("neighbour") <= count)
+    return found.select("longitude", "latitude", "neighbour", "near_longitude", "near_latitude", "distance_m")

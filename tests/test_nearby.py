@@ -41,3 +41,10 @@ def test_few_places_meet_in_a_dense_town(spark):
     grid = spark.range(8100).select((F.col("id") % 90 * 1e-4).alias("longitude"), (F.floor(F.col("id") / 90) * 1e-4).alias("latitude"))
     found = nearest_places(grid, 4, 20_000)
     assert found.count() == 4 * 8100 and found.agg(F.max("distance_m")).first()[0] <= 22
+
+
+def test_pairs_of_places_are_not_shuffled(spark):
+    grid = spark.range(100).select((F.col("id") % 10 * 1e-3).alias("longitude"), (F.floor(F.col("id") / 10) * 1e-3).alias("latitude"))
+    plan = nearest_places(grid, 4, 20_000)._jdf.queryExecution().executedPlan().toString()
+    ranking, join = plan.index("Window "), plan.index("SortMergeJoin")
+    assert ranking < join and "Exchange" not in plan[ranking:join]
