@@ -2,7 +2,7 @@
 
 Parquet has no MERGE statement, so a keyed table is kept as a folder of
 batches: each batch is appended into its own partition ``<batch_col>=<batch id>``
-by one job. Only after that job has returned is the batch id recorded in a
+by one job, or by moving in files written before. Only then is the batch id recorded in a
 sibling folder, ``<location>_merged``. A run that stops while a batch is being
 published leaves no record, so the next run merges that batch again. Nothing is
 ever deleted; merging a batch again only adds exact repeats of rows already
@@ -17,6 +17,7 @@ daily commit writes only that day's rows instead of rewriting old data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,27 +65,55 @@ class KeyedTable:
             empty = self.spark.createDataFrame([], self.stored_schema)
             empty.write.mode("ignore").partitionBy(self.batch_col).parquet(self.location)
 
-    def _records(self):
-        """The folder with one empty file per merged batch, and its file system."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}_merged")
-        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @cached_property
+    def _files(self):
+        """Hadoop's path class and the table's file system, looked up once and not for every batch."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return path, path(self.location).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def _records(self) -> str:
+        """The folder with one empty entry per merged batch."""
+        return f"{self.location}_merged"
 
     def merged_batches(self) -> set[str]:
         """Ids of the batches recorded as merged."""
-        folder, files = self._records()
-        if not files.exists(folder):
+        path, files = self._files
+        if not files.exists(path(self._records)):
             return set()
-        return {unquote(status.getPath().getName()) for status in files.listStatus(folder)}
+        return {unquote(status.getPath().getName()) for status in files.listStatus(path(self._records))}
+
+    def merge(self, batch: DataFrame | str, batch_id: str) -> None:
+        """Append ``batch`` (the table's columns) as batch ``batch_id``, then record it as merged.
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Append ``batch`` (the table's columns) as batch ``batch_id``, then record it as merged."""
-        rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
-        rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
+        In place of rows ``batch`` may be a folder that this run wrote with
+        ``partitionBy(<a column of batch ids>)`` on the table's file system. Its files
+        are moved into the table, which takes no job. Without such a folder the batch has no rows.
+        """
+        if isinstance(batch, str):
+            self._move_in(batch)
+        else:
+            rows = batch.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(batch_id))
+            rows.write.mode("append").partitionBy(self.batch_col).parquet(self.location)
         self._record(batch_id)
 
+    def _move_in(self, folder: str) -> None:
+        path, files = self._files
+        source = path(folder)
+        if not files.exists(source):
+            return
+        target = path(self.location, f"{self.batch_col}={source.getName().split('=', 1)[1]}")
+        moves = [(source, target)]
+        if files.exists(target):  # left by a run that stopped before it recorded the batch
+            moves = [(status.getPath(), path(target, status.getPath().getName())) for status in files.listStatus(source)]
+        for old, new in moves:
+            if not files.rename(old, new):
+                raise OSError(f"could not move {old} to {new}")
+
     def _record(self, batch_id: str) -> None:
-        folder, files = self._records()
-        files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe=""))).close()
+        path, files = self._files
+        # An empty folder: on a local disk a new file would start a process to set its permissions.
+        files.mkdirs(path(self._records, quote(batch_id, safe="")))
 
     def compact_to(self, location: str, batch_id: str = "compacted") -> KeyedTable:
         """Write the resolved table as a single batch at a new ``location`` and return that table.
@@ -110,11 +139,11 @@ class KeyedTable:
         return latest_per_key(self._stored().drop(self.batch_col), self.key, self.newest_by)
 
 
-def merge_in_batches(table: KeyedTable, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+def merge_in_batches(table: KeyedTable, batches: Iterable[tuple[str, DataFrame | str]]) -> DataFrame:
     """Create ``table`` if absent, then merge every batch not yet merged, in the given order.
 
     ``batches`` yields ``(batch id, rows)``; rows are only planned for the
-    batches that still need merging.
+    batches that still need merging. Rows may be a written folder, see ``KeyedTable.merge``.
     """
     table.create_if_absent()
     done = table.merged_batches()

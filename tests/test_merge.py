@@ -102,3 +102,17 @@ def test_compaction_copies_resolved_rows_and_keeps_the_old_folder(spark, tmp_pat
     merge_in_batches(new, [("3", spark.createDataFrame([("c", 77, 77)], SCHEMA)), ("4", spark.createDataFrame([("a", 9, 9)], SCHEMA))])
     assert {r["k"]: r["v"] for r in new.current().collect()}["c"] == 5
     assert {r["k"]: r["v"] for r in new.current().collect()}["a"] == 9
+
+
+def test_days_are_merged_without_a_job_each(spark, tmp_path):
+    from quarry.sources.schemas import STORE_SALES
+
+    # Loads made up for the test: one row on each of sixty days.
+    rows = [("ST1", "001", dt.date(2024, 1, 1), i, 1.0, 1, dt.datetime(2024, 1, 1) + dt.timedelta(days=i)) for i in range(60)]
+    raw = spark.createDataFrame(rows, STORE_SALES)
+    spark.sparkContext.setJobGroup("sixty-days", "merge sixty days")
+    out = sales.merge_daily_loads(spark, raw, str(tmp_path / "days"))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("sixty-days")) < 30
+    assert [r["sales_qty"] for r in out.collect()] == [59]
+    assert len(sales.sales_table(spark, str(tmp_path / "days")).merged_batches()) == 60
