@@ -48,6 +48,11 @@ def test_profile_ranges_follow_the_last_merged_id(spark, data_root):
     assert profiles.arrival_ranges(docs, {"100-250"}, 100) == []
 
 
+def test_gaps_between_ids_make_no_more_ranges(spark):
+    docs = spark.range(25).select((F.col("id") * 1_000_000).alias("doc_id"))
+    assert profiles.arrival_ranges(docs, set(), 10) == [(0, 10_000_000), (10_000_000, 20_000_000), (20_000_000, 24_000_001)]
+
+
 def test_variant_load_completes_a_partly_published_append(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     whole = profiles.profile_variant_load(spark, base, table="docs_whole", location=str(tmp_path / "a"))
